@@ -1,0 +1,70 @@
+"""Keyed tables kept as immutable versions, for merges on plain Parquet.
+
+Parquet cannot rewrite a table it is reading, so each merge writes a complete new
+version next to the old ones and then records it in an append-only commit log; readers
+take the newest committed version. A merge that fails before its commit leaves the
+current version untouched, and repeating it rewrites the same version.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+
+def _commits(path: str) -> str:
+    return f"{path.rstrip('/')}/commits"
+
+
+def _version(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/versions/v={version}"
+
+
+def current_version(spark: SparkSession, path: str) -> int | None:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(_commits(path)).agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    v = current_version(spark, path)
+    return None if v is None else spark.read.parquet(_version(path, v))
+
+
+def commit(df: DataFrame, path: str, version: int) -> None:
+    """Write ``df`` as ``version`` (replacing a partial earlier attempt), then log it."""
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(_version(path, version))
+    spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA) \
+        .coalesce(1).write.mode("append").parquet(_commits(path))
+
+
+def merge_by_key(current: DataFrame | None, changes: DataFrame, key: str,
+                 change_wins: Callable[[Column, Column], Column]) -> DataFrame:
+    """Upsert ``changes`` (one row per key) into ``current``: a change replaces the stored
+    row where ``change_wins(change, stored)`` holds; new keys are inserted."""
+    if current is None:
+        return changes
+    cols = current.columns
+    b = current.select(key, F.struct(*cols).alias("b"))
+    c = changes.select(key, F.struct(*cols).alias("c"))
+    j = b.join(c, key, "full")
+    pick = F.when(F.col("c").isNull(), F.col("b")).when(F.col("b").isNull(), F.col("c")) \
+        .when(F.coalesce(change_wins(F.col("c"), F.col("b")), F.lit(False)), F.col("c")).otherwise(F.col("b"))
+    return j.select(pick.alias("row")).select(*[F.col(f"row.{x}").alias(x) for x in cols])
+
+
+def later_update_wins(updated_col: str) -> Callable[[Column, Column], Column]:
+    """Change wins when it is newer, or when the stored row has no update time."""
+    return lambda c, b: (c[updated_col] > b[updated_col]) | b[updated_col].isNull()
