@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakerefine.functions.text import squeeze_spaces
 from lakerefine.jobs.common import catalog, silver, table
 
 def rated():
@@ -342,3 +343,23 @@ def silver_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
     return one_row.select("n_rows", F.inline(per_col)).select(
         "col_name", "n_rows", "n_null", "n_distinct", "n_marker")
+
+
+def title_normalization_scalars(spark: SparkSession, data_dir: str,
+                                as_of: dt.date = dt.date(2022, 6, 1)) -> DataFrame:
+    """Cleaned catalogue titles and simple numbers from text, array, date and decimal
+    columns."""
+    title = F.lower(squeeze_spaces("title"))
+    players = r"^(\d+)-(\d+)$"
+    has_players = F.col("players").rlike(players)
+    return catalog(spark, data_dir).select(
+        "product_id",
+        title.alias("title_clean"),
+        F.char_length(title).cast("int").alias("n_chars"),
+        F.when(title == "", F.lit(0)).otherwise(F.size(F.split(title, " "))).cast("int").alias("n_words"),
+        F.size("tags").cast("int").alias("n_tags"),
+        F.when(has_players, F.regexp_extract("players", players, 1).try_cast("int")).alias("min_players"),
+        F.when(has_players, F.regexp_extract("players", players, 2).try_cast("int")).alias("max_players"),
+        F.datediff(F.lit(as_of), F.to_date("updated_at")).cast("int").alias("days_since_update"),
+        F.round("list_price", 0).cast("bigint").alias("list_price_rounded"),
+    )
