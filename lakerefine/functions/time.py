@@ -45,8 +45,16 @@ def parse_seconds(c: ColumnOrName, hour_clock: int = 24) -> Column:
 
 def parse_ymd(year: Column, month: Column, day: Column) -> Column:
     """A date from text parts that must have 4, 2 and 2 digits and form a real date."""
-    text = F.concat(year, F.lit("-"), month, F.lit("-"), day)
-    return F.when(text.rlike(_YMD_TEXT), text.try_cast("date"))
+    return ymd_text_to_date(F.concat(year, F.lit("-"), month, F.lit("-"), day))
+
+
+def ymd_text_to_date(text: Column) -> Column:
+    """``yyyy-MM-dd`` text (exactly 4, 2 and 2 digits) to a date; NULL otherwise.
+
+    The shape is checked on the first ten characters only after the length is known to
+    be ten, so the cast runs on well-formed text alone.
+    """
+    return F.when((F.length(text) == 10) & text.rlike(_YMD_TEXT), text.try_cast("date"))
 
 
 def utc_wall_clock(ts: ColumnOrName) -> Column:

@@ -37,28 +37,48 @@ SILVER_APPENDED = ["reference_date", "is_available", "availability_date", "has_s
 
 
 # --- column expressions -------------------------------------------------------------
+# Each returns one Column for use anywhere (quarantine flags, parity checks). The
+# DataFrame operators below compute the same values through temporary columns so that
+# every regular expression runs once per row.
 
 def reference_time(created_at: ColumnOrName, hour_clock: int = 24) -> Column:
     """Capture time from the crawler's text, whole seconds, no zone."""
     return parse_seconds(created_at, hour_clock)
 
 
+def long_date_parts(text: ColumnOrName) -> Column:
+    """``[DD, month text, year text]`` of the first ``DD de <month> de <year>`` match.
+
+    One match of the whole pattern, then a three-way split on " de ": the month is the
+    text up to the next " de " and the year is the rest, as the lazy pattern reads them.
+    """
+    return F.split(F.regexp_extract(as_col(text), LONG_DATE_PATTERN, 0), " de ", 3)
+
+
+def date_from_parts(parts: Column, day: int, month: int, year: int,
+                    months: Mapping[str, str], lower_month: bool) -> Column:
+    m = array_item(parts, month)
+    if lower_month:
+        m = str_lower(m)
+    return parse_ymd(array_item(parts, year), map_values(m, months), array_item(parts, day))
+
+
 def long_date(text: ColumnOrName, months: Mapping[str, str] = PT_MONTHS) -> Column:
     """Date from free text holding ``DD de <month> de YYYY``; the month must be a
     lower-case name or a number, and the year must end the text."""
-    c = as_col(text)
-    day = regex_group(c, LONG_DATE_PATTERN, 1)
-    month = map_values(regex_group(c, LONG_DATE_PATTERN, 2), months)
-    year = regex_group(c, LONG_DATE_PATTERN, 3)
-    return parse_ymd(year, month, day)
+    return date_from_parts(long_date_parts(text), 0, 1, 2, months, lower_month=False)
+
+
+def restock_parts(text: ColumnOrName) -> Column:
+    """``[day, month, year, ...]`` from the text between the first " em " and the last
+    full stop, split on '/'."""
+    return str_split(regex_group(text, RESTOCK_TEXT_PATTERN, 1), "/")
 
 
 def restock_date(text: ColumnOrName, months: Mapping[str, str] = PT_MONTHS) -> Column:
     """Date from an availability message such as ``Disponível em 20/Novembro/2021.``;
     the month may be in any case, or numeric."""
-    parts = str_split(regex_group(text, RESTOCK_TEXT_PATTERN, 1), "/")
-    month = map_values(str_lower(array_item(parts, 1)), months)
-    return parse_ymd(array_item(parts, 2), month, array_item(parts, 0))
+    return date_from_parts(restock_parts(text), 0, 1, 2, months, lower_month=True)
 
 
 def rating(text: ColumnOrName, missing: float = MISSING_RATING) -> Column:
@@ -98,7 +118,10 @@ def clean_event_time(df: DataFrame, src: str = "createdAt", dst: str = "referenc
 def clean_long_date(df: DataFrame, col: str = "added_date",
                     months: Mapping[str, str] = PT_MONTHS) -> DataFrame:
     """Replace the "added on" text with its date, in place."""
-    return df.withColumn(col, long_date(col, months))
+    tmp = f"_{col}_parts"
+    return (df.withColumn(tmp, long_date_parts(col))
+            .withColumn(col, date_from_parts(F.col(tmp), 0, 1, 2, months, lower_month=False))
+            .drop(tmp))
 
 
 def flag_available(df: DataFrame, src: str = "availability", dst: str = "is_available") -> DataFrame:
@@ -109,7 +132,10 @@ def flag_available(df: DataFrame, src: str = "availability", dst: str = "is_avai
 def clean_availability_date(df: DataFrame, src: str = "availability", dst: str = "availability_date",
                             months: Mapping[str, str] = PT_MONTHS) -> DataFrame:
     """Append the announced restock date (NULL when in stock) and drop the message."""
-    return df.withColumn(dst, restock_date(src, months)).drop(src)
+    tmp = f"_{dst}_parts"
+    return (df.withColumn(tmp, restock_parts(src))
+            .withColumn(dst, date_from_parts(F.col(tmp), 0, 1, 2, months, lower_month=True))
+            .drop(tmp, src))
 
 
 def clean_rating(df: DataFrame, col: str = "review_stars", missing: float = MISSING_RATING) -> DataFrame:
