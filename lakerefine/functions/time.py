@@ -90,3 +90,15 @@ def ntz_literal(value) -> Column:
     session time zone."""
     text = value if isinstance(value, str) else value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value} 00:00:00"
     return F.lit(text).cast("timestamp_ntz")
+
+
+def parse_timestamp(c: ColumnOrName, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Text to ``timestamp_ntz`` with a Spark datetime pattern; NULL when it does not
+    parse. Wall-clock values in a daylight-saving gap of the session zone shift; prefer
+    :func:`parse_seconds` for the capture-time format."""
+    return F.try_to_timestamp(as_col(c), F.lit(fmt)).cast("timestamp_ntz")
+
+
+def parse_date(c: ColumnOrName, fmt: str = "yyyy-MM-dd") -> Column:
+    """Text to date with a Spark datetime pattern; NULL when it does not parse."""
+    return F.try_to_date(as_col(c), fmt)

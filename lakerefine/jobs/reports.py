@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakerefine.functions.text import squeeze_spaces
 from lakerefine.jobs.common import catalog, silver, table

@@ -14,6 +14,7 @@ from lakerefine.plans.serve import (
     create_table_as,
     materialize_summary,
     query_lake,
+    rollup_summary,
 )
 from lakerefine.session import work_dir
 from lakerefine.sources.lake import read_table
@@ -161,3 +162,19 @@ def products_with_unavailable_snapshot(spark: SparkSession, data_dir: str) -> Da
         "product_id", "sku", "n_unavailable",
         (F.col("n_unavailable") / total).alias("share_of_unavailable"),
     )
+
+
+def price_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day report read from the stored price summary rather than from silver: the
+    summary's sums, counts, minima and maxima re-aggregate exactly, and the means are
+    derived from them."""
+    path = f"{work_dir(spark, 'summary')}/03_gold/price_summary"
+    s = silver(spark, data_dir).withColumn("day", F.to_date("reference_date"))
+    materialize_summary(s, ["day", "list_id", "product_id"], path, partition_by=["day"])
+    daily = rollup_summary(read_table(spark, path), ["day"])
+    return daily.select(
+        "day", "n_snapshots", "n_priced", "price_sum", "price_min", "price_max", "n_available", "n_rated",
+        "stars_sum",
+        (F.col("price_sum") / F.nullif("n_priced", F.lit(0))).alias("avg_price"),
+        (F.col("stars_sum") / F.nullif("n_rated", F.lit(0))).alias("avg_stars"),
+    )

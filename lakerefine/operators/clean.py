@@ -99,6 +99,11 @@ def drop_columns(df: DataFrame, *names: str) -> DataFrame:
     return df.drop(*names)
 
 
+def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
+    """Append new columns, or replace existing ones in place, from column expressions."""
+    return df.withColumns(dict(exprs))
+
+
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename in place, ignoring names that are absent."""
     return df.withColumnsRenamed(dict(mapping))

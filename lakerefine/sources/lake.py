@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -97,3 +99,14 @@ def append_table(df: DataFrame, path: str, format: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+
+
+def cluster_for_partitioned_write(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The ``rebalance`` hint shuffles on the partition columns and lets adaptive execution
+    size the tasks: small partition values are packed together (about one file per value)
+    and a heavy value is split across several tasks instead of landing in one. Without it
+    every task writes a file for every partition value it holds.
+    """
+    return df.hint("rebalance", *partition_cols)
