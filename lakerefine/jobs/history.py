@@ -65,16 +65,15 @@ def availability_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-stock runs per product, counted in distinct crawl times."""
     states = seq.state_per_time(_timed(spark, data_dir), ["product_id"])
     runs = seq.runs(states, ["product_id"], "is_available")
-    last = seq.latest_state(states, ["product_id"]).select("product_id", "last_available")
-    per_product = (
-        runs.where(~F.col("is_available"))
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("n_unavailable_runs"),
-             F.max("run_length").alias("longest_unavailable_run"))
-    )
-    return per_product.join(last, "product_id", "inner").select(
-        "product_id", "n_unavailable_runs", "longest_unavailable_run",
-        (~F.col("last_available")).alias("currently_unavailable"),
+    unavailable = ~F.col("is_available")
+    return (
+        runs.groupBy("product_id")
+        .agg(F.count_if(unavailable).alias("n_unavailable_runs"),
+             F.max(F.when(unavailable, F.col("run_length"))).alias("longest_unavailable_run"),
+             F.max(F.struct("run_start", "is_available")).alias("last_run"))
+        .where(F.col("n_unavailable_runs") > 0)
+        .select("product_id", "n_unavailable_runs", "longest_unavailable_run",
+                (~F.col("last_run.is_available")).alias("currently_unavailable"))
     )
 
 
