@@ -35,11 +35,17 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_sql(name: str) -> str:
     """DuckDB SQL that states what the job ``name`` returns, over views named like the
-    tables; ``silver`` is available as a common table expression."""
+    tables; ``bronze_cleaned`` (raw rows with cleaned values) and ``silver`` are available
+    as common table expressions."""
     text = (_SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
-    if "silver" not in text:
+    ctes = []
+    if "silver" in text or "bronze_cleaned" in text:
+        ctes.append(("bronze_cleaned", _SQL_DIR / "bronze_cleaned.sql"))
+    if "silver" in text:
+        ctes.append(("silver", _SQL_DIR / "silver.sql"))
+    if not ctes:
         return text
-    silver_sql = (_SQL_DIR / "silver.sql").read_text().strip().rstrip(";")
+    prefix = ",\n".join(f"{n} AS ({p.read_text().strip().rstrip(';')})" for n, p in ctes)
     if text[:4].upper() == "WITH":
-        return f"WITH silver AS ({silver_sql}),\n{text[4:].lstrip()}"
-    return f"WITH silver AS ({silver_sql})\n{text}"
+        return f"WITH {prefix},\n{text[4:].lstrip()}"
+    return f"WITH {prefix}\n{text}"
