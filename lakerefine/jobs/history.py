@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakerefine.jobs.common import catalog, silver, table
 from lakerefine.functions.time import ntz_literal
 from lakerefine.operators import sequences as seq
+from lakerefine.session import materialize
 
 
 def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def list_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a product's (least) price from one capture time to the next."""
     priced = _timed(spark, data_dir).where(F.col("price").isNotNull())
-    states = seq.state_per_time(priced, ["product_id"])
+    states = materialize(seq.state_per_time(priced, ["product_id"]))
     return seq.changes(states, ["product_id"], "price").select(
         "product_id", "reference_date", "prev_price", "price",
         (F.col("price") / F.nullif(F.col("prev_price"), F.lit(0.0)) - F.lit(1.0)).alias("change_ratio"),
@@ -63,23 +64,23 @@ def price_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def availability_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-stock runs per product, counted in distinct crawl times."""
-    states = seq.state_per_time(_timed(spark, data_dir), ["product_id"])
+    states = materialize(seq.state_per_time(_timed(spark, data_dir), ["product_id"]))
     runs = seq.runs(states, ["product_id"], "is_available")
     unavailable = ~F.col("is_available")
     return (
         runs.groupBy("product_id")
         .agg(F.count_if(unavailable).alias("n_unavailable_runs"),
              F.max(F.when(unavailable, F.col("run_length"))).alias("longest_unavailable_run"),
-             F.max(F.struct("run_start", "is_available")).alias("last_run"))
+             F.max_by("is_available", "run_start").alias("last_available"))
         .where(F.col("n_unavailable_runs") > 0)
         .select("product_id", "n_unavailable_runs", "longest_unavailable_run",
-                (~F.col("last_run.is_available")).alias("currently_unavailable"))
+                (~F.col("last_available")).alias("currently_unavailable"))
     )
 
 
 def wish_item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versioned history of each wished item's price and stock state."""
-    states = seq.state_per_time(_timed(spark, data_dir), ["list_id", "product_id"])
+    states = materialize(seq.state_per_time(_timed(spark, data_dir), ["list_id", "product_id"]))
     return seq.versions(states, ["list_id", "product_id"], ["price", "is_available"]).select(
         "list_id", "product_id", "valid_from", "valid_to", "price", "is_available", "is_current")
 

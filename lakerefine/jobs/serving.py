@@ -16,7 +16,7 @@ from lakerefine.plans.serve import (
     query_lake,
     rollup_summary,
 )
-from lakerefine.session import work_dir
+from lakerefine.session import materialize, work_dir
 from lakerefine.sources.lake import read_table
 
 PRODUCT_PERIOD_SQL = """
@@ -86,7 +86,7 @@ def price_chart_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_week_over_week_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's mean price per store against the same store seven days earlier."""
-    chart = price_chart_dataset(spark, data_dir).select("day", "store_id", "avg_price")
+    chart = materialize(price_chart_dataset(spark, data_dir).select("day", "store_id", "avg_price"))
     prev = chart.select(F.date_add("day", 7).alias("day"), F.col("store_id").alias("prev_store"),
                         F.col("avg_price").alias("prev_week_avg_price"))
     cond = (chart.day == prev.day) & chart.store_id.eqNullSafe(prev.prev_store)
@@ -156,9 +156,9 @@ def catalog_snapshot_coverage_full(spark: SparkSession, data_dir: str) -> DataFr
 def products_with_unavailable_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue products seen out of stock, with their share of all out-of-stock rows."""
     out = silver(spark, data_dir).where(~F.col("is_available"))
-    per_product = out.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_unavailable"))
-    total = out.select(F.count(F.lit(1))).scalar()
-    return catalog(spark, data_dir).join(per_product, "product_id", "inner").select(
+    per_product = materialize(out.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_unavailable")))
+    total = per_product.select(F.sum("n_unavailable")).scalar()
+    return catalog(spark, data_dir).join(per_product.where(F.col("product_id").isNotNull()), "product_id", "inner").select(
         "product_id", "sku", "n_unavailable",
         (F.col("n_unavailable") / total).alias("share_of_unavailable"),
     )

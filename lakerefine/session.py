@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -48,3 +48,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder for one run of ``purpose`` under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/lakerefine/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the shared checkpoint folder and
+    return a DataFrame that reads it.
+
+    Used for reduced intermediates that several branches of one job read: without it
+    each branch would recompute them from the raw tables. One job computes and writes
+    the table; the files are columnar, live on the cluster's shared storage (so losing an
+    executor does not lose them) and end the lineage of what follows.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
