@@ -1,9 +1,11 @@
-"""Keyed tables kept as immutable versions, for merges on plain Parquet.
-
-Parquet cannot rewrite a table it is reading, so each merge writes a complete new
-version next to the old ones and then records it in an append-only commit log; readers
-take the newest committed version. A merge that fails before its commit leaves the
-current version untouched, and repeating it rewrites the same version.
+"""Keyed tables kept as immutable, bucketed versions, for merges on plain Parquet.
+
+Parquet cannot rewrite a table it is reading, so a merge writes new files next to the old
+ones and then records them in an append-only commit log; readers take, for every bucket,
+its newest committed version. Rows are spread over ``n_buckets`` hash buckets of the key,
+and a merge rewrites only the buckets its changes touch, so a small batch costs a small
+write however large the table grows. A merge that fails before its commit leaves the
+current table untouched, and repeating it rewrites the same version.
 """
 
 from __future__ import annotations
@@ -16,37 +18,77 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+DEFAULT_BUCKETS = 64
+BUCKET = "bucket"
 COMMIT_SCHEMA = T.StructType([
+    T.StructField("bucket", T.IntegerType()),
     T.StructField("version", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+Resolve = Callable[[DataFrame | None, DataFrame], DataFrame]
+
 
 def _commits(path: str) -> str:
     return f"{path.rstrip('/')}/commits"
 
 
-def _version(path: str, version: int) -> str:
+def _version_dir(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/versions/v={version}"
 
 
-def current_version(spark: SparkSession, path: str) -> int | None:
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(_commits(path)).agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return None
+def bucket_of(key: str, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    v = current_version(spark, path)
-    return None if v is None else spark.read.parquet(_version(path, v))
+def committed(spark: SparkSession, path: str, before: int | None = None) -> dict[int, int]:
+    """Newest committed version of every bucket (only versions below ``before``)."""
+    try:
+        log = spark.read.schema(COMMIT_SCHEMA).parquet(_commits(path))
+    except AnalysisException:
+        return {}
+    if before is not None:
+        log = log.where(F.col("version") < before)
+    return {r.bucket: r.v for r in log.groupBy("bucket").agg(F.max("version").alias("v")).collect()}
 
 
-def commit(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as ``version`` (replacing a partial earlier attempt), then log it."""
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(_version(path, version))
-    spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA) \
+def current_version(spark: SparkSession, path: str) -> int | None:
+    """Newest version committed for any bucket, or None for an empty table."""
+    versions = committed(spark, path)
+    return max(versions.values()) if versions else None
+
+
+def read_current(spark: SparkSession, path: str, buckets: list[int] | None = None,
+                 before: int | None = None) -> DataFrame | None:
+    """The table as of its newest commits (optionally only some buckets, or only
+    versions below ``before``); None when nothing is committed."""
+    versions = committed(spark, path, before)
+    if buckets is not None:
+        versions = {b: v for b, v in versions.items() if b in set(buckets)}
+    if not versions:
+        return None
+    paths = [f"{_version_dir(path, v)}/{BUCKET}={b}" for b, v in sorted(versions.items())]
+    return spark.read.parquet(*paths)
+
+
+def merge_into(spark: SparkSession, path: str, changes: DataFrame, key: str, resolve: Resolve,
+               version: int, n_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge ``changes`` into the table at ``path`` as ``version``.
+
+    Only buckets holding a changed key are read and rewritten: ``resolve(stored, changes)``
+    gets the stored rows of those buckets (None on an empty table) and returns their new
+    content. The list of touched buckets (at most ``n_buckets`` numbers) is the only thing
+    the driver collects.
+    """
+    tagged = changes.withColumn(BUCKET, bucket_of(key, n_buckets))
+    touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
+    if not touched:
+        return
+    stored = read_current(spark, path, touched, before=version)
+    merged = resolve(stored, changes).withColumn(BUCKET, bucket_of(key, n_buckets))
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(_version_dir(path, version))
+    now = dt.datetime.now(dt.timezone.utc)
+    spark.createDataFrame([(b, version, now) for b in touched], COMMIT_SCHEMA) \
         .coalesce(1).write.mode("append").parquet(_commits(path))
 
 
@@ -56,7 +98,7 @@ def merge_by_key(current: DataFrame | None, changes: DataFrame, key: str,
     row where ``change_wins(change, stored)`` holds; new keys are inserted."""
     if current is None:
         return changes
-    cols = current.columns
+    cols = changes.columns
     b = current.select(key, F.struct(*cols).alias("b"))
     c = changes.select(key, F.struct(*cols).alias("c"))
     j = b.join(c, key, "full")

@@ -102,3 +102,23 @@ def test_catalog_merge_is_idempotent(spark, sf001, scratch):
     twice = spark_rows(upsert_catalog(spark, path, changes))
     assert once == twice
     assert len(once) == cat.count()
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch):
+    from lakerefine.sources.versioned import committed, merge_by_key, merge_into, read_current
+
+    base = spark.range(1000).select(F.col("id").alias("k"), F.lit(0).alias("v"))
+
+    def resolve(stored, incoming):
+        return merge_by_key(stored, incoming, "k", lambda c, b: c["v"] > b["v"])
+
+    path = f"{scratch}/t"
+    merge_into(spark, path, base, "k", resolve, 0, n_buckets=16)
+    assert set(committed(spark, path).values()) == {0} and len(committed(spark, path)) == 16
+    merge_into(spark, path, spark.createDataFrame([(7, 1), (5000, 1)], "k long, v int"), "k", resolve, 1, n_buckets=16)
+    versions = committed(spark, path)
+    assert 1 <= sum(1 for v in versions.values() if v == 1) <= 2
+    rows = {r.k: r.v for r in read_current(spark, path).collect()}
+    assert len(rows) == 1001 and rows[7] == 1 and rows[5000] == 1 and rows[8] == 0
+    merge_into(spark, path, spark.createDataFrame([(7, 1), (5000, 1)], "k long, v int"), "k", resolve, 1, n_buckets=16)
+    assert {r.k: r.v for r in read_current(spark, path).collect()} == rows
