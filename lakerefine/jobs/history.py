@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakerefine.jobs.common import catalog, silver, table
-from lakerefine.functions.time import ntz_literal
+from lakerefine.functions.time import ntz_epoch_micros, ntz_literal
 from lakerefine.operators import sequences as seq
 from lakerefine.session import materialize
 
@@ -164,3 +164,36 @@ def products_seen_both_halves(spark: SparkSession, data_dir: str,
         .agg(F.bool_or(before).alias("a"), F.bool_or(~before).alias("b"))
         .where(F.col("a") & F.col("b")).select("product_id")
     )
+
+
+def restock_promise_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and month of the announced date: restock dates announced for products,
+    and how many were kept, i.e. the product was later crawled in stock on or after the
+    announced date."""
+    s = silver(spark, data_dir).where(F.col("product_id").isNotNull())
+    promises = s.where(F.col("availability_date").isNotNull()).select(
+        "product_id", "availability_date").distinct()
+    in_stock = (s.where(F.col("is_available") & F.col("reference_date").isNotNull())
+                .groupBy("product_id").agg(F.max(F.to_date("reference_date")).alias("last_in_stock")))
+    cat = catalog(spark, data_dir).select("product_id", "store_id")
+    kept = F.coalesce(F.col("last_in_stock") >= F.col("availability_date"), F.lit(False))
+    return (
+        promises.join(in_stock, "product_id", "left").join(cat, "product_id", "left")
+        .groupBy("store_id", F.trunc("availability_date", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n_promises"), F.count_if(kept).alias("n_kept"))
+        .withColumn("share_kept", F.col("n_kept") / F.col("n_promises"))
+    )
+
+
+def capture_gap_report(spark: SparkSession, data_dir: str, min_gap_hours: int = 72) -> DataFrame:
+    """Gaps of more than ``min_gap_hours`` between a product's consecutive capture times,
+    to spot crawler outages or products dropped from wish lists."""
+    times = materialize(_timed(spark, data_dir).select("product_id", "reference_date").distinct())
+    with_prev = seq.neighbour(times, ["product_id"], "reference_date", [], "previous")
+    gap = (ntz_epoch_micros("reference_date") - ntz_epoch_micros("previous_reference_date")) / F.lit(3_600_000_000.0)
+    return (
+        with_prev.where(F.col("previous_reference_date").isNotNull())
+        .select("product_id", F.col("previous_reference_date").alias("gap_start"),
+                F.col("reference_date").alias("gap_end"), gap.alias("gap_hours"))
+        .where(F.col("gap_hours") > min_gap_hours)
+    )
