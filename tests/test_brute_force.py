@@ -31,7 +31,9 @@ def test_approx_distinct_products_within_bound(spark, request, which):
         assert abs(got.loc[day, "approx_products"] - row.p) <= 0.1 * row.p + 1
 
 
-def test_approx_quantiles_rank_bound(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approx_quantiles_rank_bound(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     s = silver(spark, sf001).where("price IS NOT NULL").toPandas()
     cat = spark.read.parquet(f"{sf001}/product_source.parquet").toPandas()[["product_id", "category"]]
     m = s.merge(cat, on="product_id", how="left")
@@ -45,7 +47,9 @@ def test_approx_quantiles_rank_bound(spark, sf001):
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
 
 
-def test_top_products_property(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_top_products_property(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     s = silver_pd(spark, sf001).dropna(subset=["product_id"])
     counts = s.groupby("product_id").size().sort_values(ascending=False)
     tenth = counts.iloc[min(9, len(counts) - 1)]
@@ -101,7 +105,9 @@ def brute_alerts(spark, d, as_of=dt.datetime(2022, 6, 1)):
     return out
 
 
-def test_alert_rules_against_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_alert_rules_against_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     expected = brute_alerts(spark, sf001)
     got = {(r.rule_id, r.group_key): (r.metric_value, r.threshold, r.triggered)
            for r in serving.evaluate_alert_rules(spark, sf001).collect()}
@@ -138,14 +144,18 @@ def brute_targets(spark, d):
     return rows
 
 
-def test_imported_targets_against_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_imported_targets_against_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     expected = sorted(brute_targets(spark, sf001), key=repr)
     got = sorted([(r.upload_id, r.record_no, r.product_id, r.target_price)
                   for r in files.import_uploaded_price_targets(spark, sf001).collect()], key=repr)
     assert got == expected
 
 
-def test_targets_hit_against_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_targets_hit_against_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     s = silver_pd(spark, sf001)
     offers = s[s.is_available.astype(bool) & s.price.notna() & s.product_id.notna()]
     expected = {}
@@ -169,7 +179,9 @@ def brute_document(body):
     return o if isinstance(o, dict) else None
 
 
-def test_landed_documents_against_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_landed_documents_against_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     docs = spark.read.parquet(f"{sf001}/crawl_documents.parquet").collect()
     got = {r.line_no: r for r in ingestion.land_crawler_documents(spark, sf001).collect()}
     assert len(got) == len(docs)
@@ -195,14 +207,18 @@ def test_landed_documents_against_brute_force(spark, sf001):
     assert len({r.ingested_at for r in got.values()}) == 1
 
 
-def test_localized_times_against_zoneinfo(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_localized_times_against_zoneinfo(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     zone = ZoneInfo("America/Sao_Paulo")
     for r in ingestion.localize_capture_time(spark, sf001).collect():
         local = r.created_utc.replace(tzinfo=dt.timezone.utc).astimezone(zone).replace(tzinfo=None)
         assert r.created_local == local
 
 
-def test_expiry_against_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_expiry_against_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     cutoff = dt.datetime(2022, 6, 1) - dt.timedelta(seconds=259200)
     keep = set()
     for d in spark.read.parquet(f"{sf001}/crawl_documents.parquet").collect():
@@ -219,7 +235,9 @@ def test_expiry_against_brute_force(spark, sf001):
     assert sorted(got) == sorted(keep)
 
 
-def test_late_arrivals_against_brute_force(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_late_arrivals_against_brute_force(spark, request, which):
+    sf001 = request.getfixturevalue(which)
     raw = spark.read.parquet(f"{sf001}/wishlist_raw.parquet").toPandas()
     par = refine.reference_time_legacy_parity(spark, sf001).toPandas()
     raw["capture"] = par.reference_date.values
