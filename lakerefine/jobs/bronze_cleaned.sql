@@ -25,5 +25,5 @@ FROM (
       WHEN 'outubro' THEN '10' WHEN 'novembro' THEN '11' WHEN 'dezembro' THEN '12'
       ELSE lower(string_split(regexp_extract(availability, ' em (.*)\.', 1), '/')[2]) END AS av_m,
     string_split(regexp_extract(availability, ' em (.*)\.', 1), '/')[3] AS av_y
-  FROM wishlist_raw
+  FROM {source}
 )

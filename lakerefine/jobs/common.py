@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,17 +36,26 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_sql(name: str) -> str:
     """DuckDB SQL that states what the job ``name`` returns, over views named like the
-    tables; ``bronze_cleaned`` (raw rows with cleaned values) and ``silver`` are available
-    as common table expressions."""
-    text = (_SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
+    tables. Common table expressions available to it: ``bronze_cleaned`` (bronze rows with
+    their cleaned values), ``silver``, ``documents_bronze`` (parsed staged documents),
+    ``documents_cleaned`` and ``documents_silver``."""
+    text = _sql(name)
+    used = set(re.findall(r"\b(silver|bronze_cleaned|documents_silver|documents_cleaned|documents_bronze)\b", text))
     ctes = []
-    if "silver" in text or "bronze_cleaned" in text:
-        ctes.append(("bronze_cleaned", _SQL_DIR / "bronze_cleaned.sql"))
-    if "silver" in text:
-        ctes.append(("silver", _SQL_DIR / "silver.sql"))
+    if used & {"documents_silver", "documents_cleaned", "documents_bronze"}:
+        ctes += [("documents_bronze", _sql("documents_bronze")),
+                 ("documents_cleaned", _sql("bronze_cleaned").replace("{source}", "documents_bronze")),
+                 ("documents_silver", _sql("documents_silver"))]
+    if used & {"silver", "bronze_cleaned"}:
+        ctes += [("bronze_cleaned", _sql("bronze_cleaned").replace("{source}", "wishlist_raw")),
+                 ("silver", _sql("silver"))]
     if not ctes:
         return text
-    prefix = ",\n".join(f"{n} AS ({p.read_text().strip().rstrip(';')})" for n, p in ctes)
+    prefix = ",\n".join(f"{n} AS ({body})" for n, body in ctes)
     if text[:4].upper() == "WITH":
         return f"WITH {prefix},\n{text[4:].lstrip()}"
     return f"WITH {prefix}\n{text}"
+
+
+def _sql(name: str) -> str:
+    return (_SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
