@@ -4,6 +4,8 @@ import datetime as dt
 import decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakerefine.sources.bronze import SchemaChangeError, land_bronze, read_bronze
@@ -125,3 +127,29 @@ def test_snapshot_refuses_to_overwrite_its_input(spark, scratch):
     with pytest.raises(ValueError):
         write_snapshot(df.where("id > 3"), f"{scratch}/t")
     assert spark.read.parquet(f"{scratch}/t").count() == 10
+
+
+def _csv_field(v):
+    """CSV text for one value: NULL as an empty unquoted field, '' as "", quoting when
+    needed."""
+    if v is None:
+        return ""
+    if v == "" or any(ch in v for ch in ',"\r\n') or v != v.strip():
+        return '"' + v.replace('"', '""') + '"'
+    return v
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 10**12), st.one_of(st.none(), st.floats(0, 1e6, allow_nan=False)),
+                          st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\r\nçã;')), max_size=12))),
+                min_size=1, max_size=15),
+       st.sampled_from(["\n", "\r\n"]))
+def test_csv_uploads_parse_back(spark, records, eol):
+    lines = ["product_id,target_price,note"]
+    lines += [",".join([str(p), "" if t is None else repr(t), _csv_field(n)]) for p, t, n in records]
+    content = eol.join(lines) + eol
+    files = spark.createDataFrame([(1, "text/csv", content)], "upload_id long, media_type string, content string")
+    got, bad = import_price_targets(files)
+    rows = sorted((r.record_no, r.product_id, r.target_price, r.note) for r in got.collect())
+    assert bad.count() == 0
+    assert rows == [(i + 1, p, t, n) for i, (p, t, n) in enumerate(records)]
