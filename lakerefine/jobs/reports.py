@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakerefine.functions.text import squeeze_spaces
 from lakerefine.jobs.common import catalog, silver, table
@@ -322,26 +323,39 @@ def owner_list_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data test of silver: per column, rows, NULLs, distinct values and rating markers."""
+    """Data test of silver: per column, rows, NULLs, distinct values and rating markers.
+
+    Every row is unpivoted into narrow (column, value) pairs, counted per distinct pair
+    (combined map-side), then summed per column: one pass, and exact distinct counts
+    without widening each row once per column. Values are compared as text, with -0.0
+    read as 0.0 so that text equality matches value equality.
+    """
     s = silver(spark, data_dir)
-    cols = s.columns
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"null_{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"distinct_{i}"))
-    aggs.append(F.count_if(F.col("review_stars") == F.lit(-1.0)).alias("markers"))
-    one_row = s.agg(*aggs)
-    per_col = F.array(*[
-        F.struct(
-            F.lit(c).alias("col_name"),
-            F.col(f"null_{i}").alias("n_null"),
-            F.col(f"distinct_{i}").alias("n_distinct"),
-            (F.col("markers") if c == "review_stars" else F.lit(0).cast("bigint")).alias("n_marker"),
-        )
-        for i, c in enumerate(cols)
-    ])
-    return one_row.select("n_rows", F.inline(per_col)).select(
-        "col_name", "n_rows", "n_null", "n_distinct", "n_marker")
+
+    def as_text(f: T.StructField):
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        return c.cast("string")
+
+    names = s.columns
+    pairs = s.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), as_text(f).alias("v")) for i, f in enumerate(s.schema.fields)
+    ])).alias("p")).select("p.i", "p.v")
+    per_value = pairs.groupBy("i", "v").agg(F.count(F.lit(1)).alias("c"))
+    marker = (F.col("i") == names.index("review_stars")) & (F.col("v") == F.lit("-1.0"))
+    per_col = per_value.groupBy("i").agg(
+        F.sum("c").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("c"))), F.lit(0)).alias("n_null"),
+        F.count("v").alias("n_distinct"),
+        F.coalesce(F.sum(F.when(marker, F.col("c"))), F.lit(0)).alias("n_marker"),
+    )
+    columns = spark.createDataFrame(list(enumerate(names)), "i int, col_name string")
+    zero = F.lit(0).cast("bigint")
+    return F.broadcast(columns).join(per_col, "i", "left").select(
+        "col_name",
+        *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in ("n_rows", "n_null", "n_distinct", "n_marker")],
+    )
 
 
 def title_normalization_scalars(spark: SparkSession, data_dir: str,

@@ -145,3 +145,11 @@ def test_rendered_dates_parse_back(spark, dates):
     df = spark.createDataFrame(rows, "a string, b string")
     got = df.select(long_date("a"), restock_date("b")).collect()
     assert [(r[0], r[1]) for r in got] == [(d, d) for d in dates]
+
+
+def test_null_profile_of_an_empty_table_lists_every_column(spark, scratch):
+    from lakerefine.jobs.reports import silver_null_profile
+
+    spark.createDataFrame([], BRONZE_DDL).write.parquet(f"{scratch}/data/wishlist_raw.parquet")
+    rows = silver_null_profile(spark, f"{scratch}/data").collect()
+    assert len(rows) == 16 and all(r.n_rows == 0 and r.n_distinct == 0 for r in rows)
