@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakerefine.sources.lake import cluster_for_partitioned_write
+
 DEFAULT_BUCKETS = 64
 BUCKET = "bucket"
 COMMIT_SCHEMA = T.StructType([
@@ -67,8 +69,16 @@ def read_current(spark: SparkSession, path: str, buckets: list[int] | None = Non
         versions = {b: v for b, v in versions.items() if b in set(buckets)}
     if not versions:
         return None
-    paths = [f"{_version_dir(path, v)}/{BUCKET}={b}" for b, v in sorted(versions.items())]
-    return spark.read.parquet(*paths)
+    by_version: dict[int, list[int]] = {}
+    for b, v in versions.items():
+        by_version.setdefault(v, []).append(b)
+    # One read per version folder, pruned to the buckets for which it is current.
+    parts = [spark.read.parquet(_version_dir(path, v)).where(F.col(BUCKET).isin(sorted(bs))).drop(BUCKET)
+             for v, bs in sorted(by_version.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def merge_into(spark: SparkSession, path: str, changes: DataFrame, key: str, resolve: Resolve,
@@ -85,7 +95,8 @@ def merge_into(spark: SparkSession, path: str, changes: DataFrame, key: str, res
     if not touched:
         return
     stored = read_current(spark, path, touched, before=version)
-    merged = resolve(stored, changes).withColumn(BUCKET, bucket_of(key, n_buckets))
+    merged = cluster_for_partitioned_write(resolve(stored, changes).withColumn(BUCKET, bucket_of(key, n_buckets)),
+                                           [BUCKET])
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(_version_dir(path, version))
     now = dt.datetime.now(dt.timezone.utc)
     spark.createDataFrame([(b, version, now) for b in touched], COMMIT_SCHEMA) \
