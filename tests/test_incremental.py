@@ -122,3 +122,37 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     assert len(rows) == 1001 and rows[7] == 1 and rows[5000] == 1 and rows[8] == 0
     merge_into(spark, path, spark.createDataFrame([(7, 1), (5000, 1)], "k long, v int"), "k", resolve, 1, n_buckets=16)
     assert {r.k: r.v for r in read_current(spark, path).collect()} == rows
+
+
+def forget_last_commit(checkpoint):
+    """Make the checkpoint look like the run stopped after writing its last batch but
+    before recording it as done (this test's own checkpoint files)."""
+    done = sorted(glob.glob(f"{checkpoint}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    last = done[-1]
+    os.remove(last)
+    checksum = os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return int(os.path.basename(last))
+
+
+def test_refresh_restarted_after_a_stop_writes_each_row_once(spark, sf001, scratch):
+    raw = spark.read.parquet(f"{sf001}/wishlist_raw.parquet")
+    src, out, ck = f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/ck"
+    deliver(split_into_files(raw, f"{scratch}/split", 3), src)
+    refresh_silver(spark, src, out, ck, raw.schema, max_files=1)
+    forget_last_commit(ck)
+    refresh_silver(spark, src, out, ck, raw.schema, max_files=1)
+    full = bronze_to_silver(raw)
+    assert_same(spark_rows(spark.read.parquet(out).select(*full.columns)), spark_rows(full))
+
+
+def test_upsert_restarted_after_a_stop_replays_idempotently(spark, sf001, scratch):
+    raw = spark.read.parquet(f"{sf001}/wishlist_raw.parquet")
+    src, table, ck = f"{scratch}/bronze", f"{scratch}/latest", f"{scratch}/ck"
+    deliver(split_into_files(raw, f"{scratch}/split", 3), src)
+    stream_upsert_latest(spark, src, table, ck, raw.schema, columns=UPSERT_COLUMNS, max_files=1)
+    forget_last_commit(ck)
+    stream_upsert_latest(spark, src, table, ck, raw.schema, columns=UPSERT_COLUMNS, max_files=1)
+    expected = latest_by_key(raw.select(*UPSERT_COLUMNS))
+    assert_same(spark_rows(versioned.read_current(spark, table)), spark_rows(expected))
