@@ -153,3 +153,12 @@ def test_csv_uploads_parse_back(spark, records, eol):
     rows = sorted((r.record_no, r.product_id, r.target_price, r.note) for r in got.collect())
     assert bad.count() == 0
     assert rows == [(i + 1, p, t, n) for i, (p, t, n) in enumerate(records)]
+
+
+def test_documents_with_leading_white_space_are_objects(spark):
+    # Made-up document bodies.
+    docs = spark.createDataFrame([(1, "c", '\n\t {"title": "x"}'), (2, "c", '  [1]')],
+                                 "line_no long, collection string, body string")
+    rows = {r.line_no: r for r in parse_documents(docs).collect()}
+    assert rows[1].title == "x" and rows[1].corrupt_record is None
+    assert rows[2].corrupt_record == "  [1]"
