@@ -82,18 +82,22 @@ def read_current(spark: SparkSession, path: str, buckets: list[int] | None = Non
 
 
 def merge_into(spark: SparkSession, path: str, changes: DataFrame, key: str, resolve: Resolve,
-               version: int, n_buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``changes`` into the table at ``path`` as ``version``.
+               version: int | None = None, n_buckets: int = DEFAULT_BUCKETS) -> int | None:
+    """Merge ``changes`` into the table at ``path`` as ``version`` (default: the next one)
+    and return the version written, or None when there is nothing to merge.
 
     Only buckets holding a changed key are read and rewritten: ``resolve(stored, changes)``
     gets the stored rows of those buckets (None on an empty table) and returns their new
-    content. The list of touched buckets (at most ``n_buckets`` numbers) is the only thing
-    the driver collects.
+    content. The commit log (one row per bucket) and the list of touched buckets (at most
+    ``n_buckets`` numbers) are the only things the driver collects.
     """
     tagged = changes.withColumn(BUCKET, bucket_of(key, n_buckets))
     touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
     if not touched:
-        return
+        return None
+    if version is None:
+        latest = committed(spark, path)
+        version = max(latest.values()) + 1 if latest else 0
     stored = read_current(spark, path, touched, before=version)
     merged = cluster_for_partitioned_write(resolve(stored, changes).withColumn(BUCKET, bucket_of(key, n_buckets)),
                                            [BUCKET])
@@ -101,6 +105,7 @@ def merge_into(spark: SparkSession, path: str, changes: DataFrame, key: str, res
     now = dt.datetime.now(dt.timezone.utc)
     spark.createDataFrame([(b, version, now) for b in touched], COMMIT_SCHEMA) \
         .coalesce(1).write.mode("append").parquet(_commits(path))
+    return version
 
 
 def merge_by_key(current: DataFrame | None, changes: DataFrame, key: str,

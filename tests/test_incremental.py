@@ -98,8 +98,10 @@ def test_catalog_merge_is_idempotent(spark, sf001, scratch):
     upsert_catalog(spark, path, cat)
     changes = cat.where(F.col("product_id") % 5 == 0).withColumns({
         "is_active": F.lit(False), "updated_at": F.lit("2022-06-01 00:00:00").cast("timestamp_ntz")})
-    once = spark_rows(upsert_catalog(spark, path, changes))
-    twice = spark_rows(upsert_catalog(spark, path, changes))
+    upsert_catalog(spark, path, changes)
+    once = spark_rows(versioned.read_current(spark, path).select(*cat.columns))
+    upsert_catalog(spark, path, changes)
+    twice = spark_rows(versioned.read_current(spark, path).select(*cat.columns))
     assert once == twice
     assert len(once) == cat.count()
 
