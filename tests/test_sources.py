@@ -162,3 +162,16 @@ def test_documents_with_leading_white_space_are_objects(spark):
     rows = {r.line_no: r for r in parse_documents(docs).collect()}
     assert rows[1].title == "x" and rows[1].corrupt_record is None
     assert rows[2].corrupt_record == "  [1]"
+
+
+def test_document_files_read_line_by_line(spark, scratch):
+    from lakerefine.sources.documents import read_document_files
+
+    # Made-up export: two documents, a blank line and a truncated line.
+    with open(f"{scratch}/export.jsonl", "w") as f:
+        f.write('{"_id": {"$oid": "a"}, "price": 1.5}\n\n{"_id": {"$oid": "b"}}\n{"_id": \n')
+    docs = read_document_files(spark, f"{scratch}/export.jsonl")
+    rows = parse_documents(docs, keep=("source_file",)).collect()
+    assert sorted(((r.doc_id, r.price, r.corrupt_record) for r in rows), key=repr) == sorted(
+        [("a", 1.5, None), ("b", None, None), (None, None, '{"_id": ')], key=repr)
+    assert all(r.source_file.endswith("export.jsonl") for r in rows)
