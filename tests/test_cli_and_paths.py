@@ -19,3 +19,11 @@ def test_table_paths_for_local_and_object_store_roots():
     conf = s3_settings("http://store.example:9000", "key", "secret")
     assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store.example:9000"
+
+
+def test_unknown_job_is_rejected(capsys):
+    import pytest
+
+    with pytest.raises(SystemExit):
+        main(["run", "no_such_job", "/nowhere"])
+    assert "invalid choice" in capsys.readouterr().err
