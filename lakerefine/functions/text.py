@@ -11,6 +11,7 @@ ColumnOrName = Column | str
 
 
 def as_col(c: ColumnOrName) -> Column:
+    """A column from a column or a column name."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -57,6 +58,7 @@ def null_test(c: ColumnOrName) -> Column:
 
 
 def flag_is_false(c: ColumnOrName) -> Column:
+    """True where a boolean flag is false; NULL stays NULL."""
     return ~as_col(c)
 
 

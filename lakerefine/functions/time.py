@@ -17,6 +17,7 @@ _YMD_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as ``timestamp_ntz``."""
     return F.expr(_EPOCH)
 
 

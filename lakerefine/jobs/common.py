@@ -13,6 +13,7 @@ _SQL_DIR = Path(__file__).parent
 
 
 def table_location(data_dir: str, name: str) -> str:
+    """Path of the table ``name`` in a folder of ``<table>.parquet`` files."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -31,6 +32,7 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's product catalogue table."""
     return table(spark, data_dir, "product_source")
 
 

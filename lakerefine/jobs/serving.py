@@ -36,6 +36,7 @@ def parameterised_lake_query(spark: SparkSession, data_dir: str, product_id: int
 
 
 def daily_price_ranges(s: DataFrame) -> DataFrame:
+    """Snapshots, price range and in-stock count per product and capture day."""
     return (
         s.where(F.col("product_id").isNotNull() & F.col("reference_date").isNotNull())
         .groupBy("product_id", F.to_date("reference_date").alias("day"))

@@ -57,6 +57,8 @@ def long_date_parts(text: ColumnOrName) -> Column:
 
 def date_from_parts(parts: Column, day: int, month: int, year: int,
                     months: Mapping[str, str], lower_month: bool) -> Column:
+    """A date from ``[day, month, year]``-style parts at the given positions; month names go
+    through ``months`` (lower-cased first when ``lower_month``)."""
     m = array_item(parts, month)
     if lower_month:
         m = str_lower(m)

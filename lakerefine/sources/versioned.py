@@ -40,6 +40,7 @@ def _version_dir(path: str, version: int) -> str:
 
 
 def bucket_of(key: str, n_buckets: int) -> Column:
+    """Hash bucket (0 to ``n_buckets - 1``) of a key column."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(n_buckets)).cast("int")
 
 
