@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakerefine.session import work_dir
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -62,3 +66,29 @@ def run_starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
         column = table.column(k).to_numpy()
         new[1:] |= column[1:] != column[:-1]
     return np.flatnonzero(new)
+
+
+@dataclass
+class Stored:
+    """An intermediate table under the shared checkpoint folder."""
+
+    table: DataFrame
+    path: str
+
+    def discard(self) -> None:
+        """Delete the table, which this run has written, once nothing reads it any more."""
+        spark = self.table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def store(df: DataFrame, purpose: str) -> Stored:
+    """Write ``df`` once and read it back; its shuffle files go as soon as it is written."""
+    spark, path = df.sparkSession, work_dir(df.sparkSession, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return Stored(spark.read.parquet(path), path)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakerefine.llm import exact, language, packing, pii, simhash, tokens
+from lakerefine.llm import exact, language, packing, pii, repeats, secrets, simhash, tokens, topk
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
@@ -78,3 +78,27 @@ def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _of_kind(kind: str):
     return lambda span: span["kind"] == kind
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets, with counts of those in a known format."""
+    docs = _table(spark, data_dir, "documents")
+    found = secrets.find_secrets(docs, secrets.common_words(docs))
+    known = F.filter("secrets", lambda s: s["kind"] != "password")
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("secrets", _of_kind(k))).cast("long").alias(f"n_{k}") for k in secrets.KINDS[:3]),
+        F.sha2(_joined(known), 256).alias("base_sha256"),
+        _joined(F.col("secrets")).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur again in the corpus."""
+    found = repeats.repeat_digests(_table(spark, data_dir, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def most_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches, among all others, of every twentieth embedding."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", topk.quantized("embedding").alias("weights"))
+    return topk.top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
