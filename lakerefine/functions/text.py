@@ -71,8 +71,9 @@ def case_when(cond: Column, then: ColumnOrName, otherwise: ColumnOrName | None =
 
 
 def parse_double(c: ColumnOrName) -> Column:
-    """Text to double; NULL when the text is not a number."""
-    return as_col(c).try_cast("double")
+    """Text to double; NULL unless it is a decimal number: a cast alone also takes ``NaN``, ``Inf`` and ``5f``."""
+    number = as_col(c)
+    return F.when(number.rlike(r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"), number.try_cast("double"))
 
 
 def squeeze_spaces(c: ColumnOrName) -> Column:

@@ -2,7 +2,8 @@
 SELECT *,
   CASE WHEN ad_y || '-' || ad_m || '-' || ad_d ~ '^\d{4}-\d{2}-\d{2}$'
        THEN try_cast(ad_y || '-' || ad_m || '-' || ad_d AS DATE) END AS c_added_date,
-  coalesce(try_cast(regexp_extract(review_stars, '^(.{3})', 1) AS DOUBLE), -1.0) AS c_review_stars,
+  CASE WHEN regexp_extract(review_stars, '^(.{3})', 1) ~ '^ *([0-9]+\.?[0-9]*|\.[0-9]+) *$'
+       THEN coalesce(try_cast(regexp_extract(review_stars, '^(.{3})', 1) AS DOUBLE), -1.0) ELSE -1.0 END AS c_review_stars,
   CASE WHEN substring(createdAt, 1, 19) ~ '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$'
        THEN try_cast(substring(createdAt, 1, 19) AS TIMESTAMP) END AS c_reference_date,
   CASE WHEN av_y || '-' || av_m || '-' || av_d ~ '^\d{4}-\d{2}-\d{2}$'

@@ -169,9 +169,10 @@ def products_seen_both_halves(spark: SparkSession, data_dir: str,
 def restock_promise_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and month of the announced date: restock dates announced for products,
     and how many were kept, i.e. the product was later crawled in stock on or after the
-    announced date."""
+    announced date. Dates after the last crawl are not due yet and not counted."""
     s = silver(spark, data_dir).where(F.col("product_id").isNotNull())
-    promises = s.where(F.col("availability_date").isNotNull()).select(
+    last_crawl = s.agg(F.max(F.to_date("reference_date"))).first()[0]
+    promises = s.where(F.col("availability_date") <= F.lit(last_crawl).cast("date")).select(
         "product_id", "availability_date").distinct()
     in_stock = (s.where(F.col("is_available") & F.col("reference_date").isNotNull())
                 .groupBy("product_id").agg(F.max(F.to_date("reference_date")).alias("last_in_stock")))

@@ -376,3 +376,26 @@ def title_normalization_scalars(spark: SparkSession, data_dir: str,
         F.datediff(F.lit(as_of), F.to_date("updated_at")).cast("int").alias("days_since_update"),
         F.round("list_price", 0).cast("bigint").alias("list_price_rounded"),
     )
+
+
+def price_pivot_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices and stock by store, category and month, with totals in every direction. ``all_<dimension>`` marks
+    totals over it, as a NULL may also be an unknown store, category or month."""
+    per_product = (
+        silver(spark, data_dir)
+        .groupBy("product_id", F.trunc("reference_date", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("price_sum"), F.count("price").alias("n_priced"),
+             F.count_if("is_available").alias("n_available"))
+    )
+    cat = catalog(spark, data_dir).select("product_id", "store_id", "category")
+    return (
+        per_product.join(cat, "product_id", "left")
+        .cube("store_id", "category", "month")
+        .agg((F.grouping("store_id") == 1).alias("all_stores"), (F.grouping("category") == 1).alias("all_categories"),
+             (F.grouping("month") == 1).alias("all_months"), F.sum("n").alias("n_snapshots"),
+             F.count_distinct("product_id").alias("n_products"),
+             (F.sum("price_sum") / F.nullif(F.sum("n_priced"), F.lit(0))).alias("avg_price"),
+             (F.sum("n_available") / F.sum("n")).alias("share_available"))
+        .select("all_stores", "all_categories", "all_months", "store_id", "category", "month",
+                "n_snapshots", "n_products", "avg_price", "share_available")
+    )

@@ -1,5 +1,6 @@
 WITH promises AS (SELECT DISTINCT product_id, availability_date FROM silver
-                  WHERE product_id IS NOT NULL AND availability_date IS NOT NULL),
+                  WHERE product_id IS NOT NULL AND availability_date <=
+                    (SELECT max(CAST(reference_date AS DATE)) FROM silver WHERE product_id IS NOT NULL)),
 stock AS (SELECT product_id, max(CAST(reference_date AS DATE)) AS last_in_stock FROM silver
           WHERE product_id IS NOT NULL AND is_available AND reference_date IS NOT NULL GROUP BY 1)
 SELECT c.store_id, CAST(date_trunc('month', p.availability_date) AS DATE) AS month, count(*) AS n_promises,

@@ -19,6 +19,7 @@ from lakerefine.functions.text import (
     array_item,
     as_col,
     map_values,
+    parse_double,
     regex_group,
     str_lower,
     str_split,
@@ -85,7 +86,7 @@ def restock_date(text: ColumnOrName, months: Mapping[str, str] = PT_MONTHS) -> C
 
 def rating(text: ColumnOrName, missing: float = MISSING_RATING) -> Column:
     """The first three characters read as a number; otherwise the ``missing`` marker."""
-    value = regex_group(text, RATING_PATTERN, 1).try_cast("double")
+    value = parse_double(regex_group(text, RATING_PATTERN, 1))
     return F.coalesce(value, F.lit(float(missing)))
 
 

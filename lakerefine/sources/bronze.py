@@ -21,7 +21,9 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
     """Schema of the table at ``path`` over all its files, or None when it does not exist."""
     try:
         return spark.read.option("mergeSchema", "true").parquet(path).schema
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,21 +55,28 @@ def describe_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, schema)
 
 
-def _normalise(path: str) -> str:
-    p = path
-    for prefix in ("file://", "file:"):
-        if p.startswith(prefix):
-            p = p[len(prefix):]
-            break
-    if "://" not in p:
-        p = os.path.normpath("/" + p.lstrip("/"))
-    return p.rstrip("/")
+def reads_path(df: DataFrame, path: str) -> bool:
+    """True when the plan of ``df`` reads a folder that lies in ``path``, or that ``path`` lies in.
 
+    The roots of the plan's file relations are compared as the file system names them; no files are listed.
+    """
+    spark = df.sparkSession
+    conf = spark._jsc.hadoopConfiguration()
 
-def reads_path(df: DataFrame, path: str) -> bool:
-    """True when the plan of ``df`` reads files under ``path``."""
-    target = _normalise(path)
-    return any(_normalise(f) == target or _normalise(f).startswith(target + "/") for f in df.inputFiles())
+    def qualified(p) -> str:
+        return p.getFileSystem(conf).makeQualified(p).toString().rstrip("/") + "/"
+
+    target = qualified(spark._jvm.org.apache.hadoop.fs.Path(path))
+    plan = df._jdf.queryExecution().analyzed()
+    leaves = [leaf for p in [plan, *_items(plan.subqueriesAll())] for leaf in _items(p.collectLeaves())]
+    relations = [leaf.relation() for leaf in leaves if leaf.getClass().getSimpleName() == "LogicalRelation"]
+    roots = [qualified(root) for r in relations if r.getClass().getSimpleName() == "HadoopFsRelation"
+             for root in _items(r.location().rootPaths())]
+    return any(root.startswith(target) or target.startswith(root) for root in roots)
+
+
+def _items(scala_seq) -> list:
+    return [scala_seq.apply(i) for i in range(scala_seq.size())]
 
 
 def write_snapshot(df: DataFrame, path: str, format: str = "parquet",

@@ -7,11 +7,13 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from lakerefine.jobs.catalog_sync import upsert_catalog
+from lakerefine.jobs.catalog_sync import incremental_extract_by_cursor, upsert_catalog
 from lakerefine.jobs.refine import backfill_silver_partitions, refresh_silver_partition
 from lakerefine.operators.clean import bronze_to_silver
 from lakerefine.operators.dedupe import latest_by_key
-from lakerefine.sources import versioned
+from lakerefine.jobs.streams import refresh_silver_from_new_bronze
+from lakerefine.operators.dedupe import LANDING_ORDER
+from lakerefine.sources.batches import fold_batches, read_latest, read_updated
 from lakerefine.streaming.runs import refresh_silver, stream_documents_to_bronze, stream_upsert_latest
 from tests.compare import assert_same, spark_rows
 
@@ -59,7 +61,7 @@ def test_stream_upsert_equals_dedupe(spark, sf001, scratch):
     stream_upsert_latest(spark, src, table, ck, raw.schema, columns=UPSERT_COLUMNS, max_files=1)
     stream_upsert_latest(spark, src, table, ck, raw.schema, columns=UPSERT_COLUMNS)
     expected = latest_by_key(raw.select(*UPSERT_COLUMNS))
-    got = versioned.read_current(spark, table)
+    got = read_latest(spark, table, "_id", LANDING_ORDER).select(*UPSERT_COLUMNS)
     assert_same(spark_rows(got), spark_rows(expected))
 
 
@@ -95,35 +97,51 @@ def test_daily_partition_rerun_replaces(spark, sf001, scratch):
 def test_catalog_merge_is_idempotent(spark, sf001, scratch):
     cat = spark.read.parquet(f"{sf001}/product_source.parquet")
     path = f"{scratch}/catalog"
-    upsert_catalog(spark, path, cat)
+    upsert_catalog(path, cat, 0)
     changes = cat.where(F.col("product_id") % 5 == 0).withColumns({
         "is_active": F.lit(False), "updated_at": F.lit("2022-06-01 00:00:00").cast("timestamp_ntz")})
-    upsert_catalog(spark, path, changes)
-    once = spark_rows(versioned.read_current(spark, path).select(*cat.columns))
-    upsert_catalog(spark, path, changes)
-    twice = spark_rows(versioned.read_current(spark, path).select(*cat.columns))
+    upsert_catalog(path, changes, 1)
+    once = spark_rows(read_updated(spark, path, "product_id", "updated_at").select(*cat.columns))
+    upsert_catalog(path, changes, 2)
+    twice = spark_rows(read_updated(spark, path, "product_id", "updated_at").select(*cat.columns))
     assert once == twice
     assert len(once) == cat.count()
 
 
-def test_merge_rewrites_only_touched_buckets(spark, scratch):
-    from lakerefine.sources.versioned import committed, merge_by_key, merge_into, read_current
-
-    base = spark.range(1000).select(F.col("id").alias("k"), F.lit(0).alias("v"))
+def test_batches_merge_in_turn(spark, scratch):
+    schema = "product_id long, updated_at timestamp_ntz, v int"
+    day = lambda d: dt.datetime(2022, 1, d)
+    table, folded = f"{scratch}/t", f"{scratch}/folded"
+    upsert_catalog(table, spark.createDataFrame([(1, day(5), 0), (2, None, 0), (3, day(5), 0), (4, day(5), 0)], schema), 0)
+    small = spark.createDataFrame([(1, day(5), 1), (2, None, 1), (3, day(4), 1), (4, day(6), 1), (5, None, 1)], schema)
+    expected = {1: 0, 2: 1, 3: 0, 4: 1, 5: 1}
+    before = glob.glob(f"{table}/batch=0/*")
+    for attempt in range(2):
+        upsert_catalog(table, small, 1)
+        got = {r.product_id: r.v for r in read_updated(spark, table, "product_id", "updated_at").collect()}
+        assert got == expected
+    assert glob.glob(f"{table}/batch=0/*") == before
+    fold_batches(read_updated(spark, table, "product_id", "updated_at"), folded)
+    upsert_catalog(folded, small, 1)
+    assert {r.product_id: r.v for r in read_updated(spark, folded, "product_id", "updated_at").collect()} == expected
+
+
+def test_rerun_of_a_day_that_is_empty_now_leaves_it_empty(spark, sf001, scratch):
+    raw = spark.read.parquet(f"{sf001}/wishlist_raw.parquet")
+    day, out = dt.date(2021, 12, 1), f"{scratch}/daily"
+    raw.write.parquet(f"{scratch}/all")
+    raw.where(F.to_date("_airbyte_emitted_at") != F.lit(day)).write.parquet(f"{scratch}/without")
+    backfill_silver_partitions(spark, f"{scratch}/all", out)
+    refresh_silver_partition(spark, f"{scratch}/without", out, day)
+    assert spark.read.parquet(out).where(F.col("emitted_day") == F.lit(day)).count() == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{scratch}/without").count()
 
-    def resolve(stored, incoming):
-        return merge_by_key(stored, incoming, "k", lambda c, b: c["v"] > b["v"])
 
-    path = f"{scratch}/t"
-    merge_into(spark, path, base, "k", resolve, 0, n_buckets=16)
-    assert set(committed(spark, path).values()) == {0} and len(committed(spark, path)) == 16
-    merge_into(spark, path, spark.createDataFrame([(7, 1), (5000, 1)], "k long, v int"), "k", resolve, 1, n_buckets=16)
-    versions = committed(spark, path)
-    assert 1 <= sum(1 for v in versions.values() if v == 1) <= 2
-    rows = {r.k: r.v for r in read_current(spark, path).collect()}
-    assert len(rows) == 1001 and rows[7] == 1 and rows[5000] == 1 and rows[8] == 0
-    merge_into(spark, path, spark.createDataFrame([(7, 1), (5000, 1)], "k long, v int"), "k", resolve, 1, n_buckets=16)
-    assert {r.k: r.v for r in read_current(spark, path).collect()} == rows
+def test_second_run_on_the_same_lake_adds_nothing(spark, sf001, scratch):
+    first = refresh_silver_from_new_bronze(spark, sf001, lake=f"{scratch}/lake").count()
+    assert refresh_silver_from_new_bronze(spark, sf001, lake=f"{scratch}/lake").count() == first > 0
+    assert incremental_extract_by_cursor(spark, sf001, lake=f"{scratch}/lake").count() > 0
+    assert incremental_extract_by_cursor(spark, sf001, lake=f"{scratch}/lake").count() == 0
 
 
 def forget_last_commit(checkpoint):
@@ -157,4 +175,4 @@ def test_upsert_restarted_after_a_stop_replays_idempotently(spark, sf001, scratc
     forget_last_commit(ck)
     stream_upsert_latest(spark, src, table, ck, raw.schema, columns=UPSERT_COLUMNS, max_files=1)
     expected = latest_by_key(raw.select(*UPSERT_COLUMNS))
-    assert_same(spark_rows(versioned.read_current(spark, table)), spark_rows(expected))
+    assert_same(spark_rows(read_latest(spark, table, "_id", LANDING_ORDER).select(*UPSERT_COLUMNS)), spark_rows(expected))

@@ -8,6 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lakerefine.functions.json import parse_object, text_at
+from lakerefine.functions.text import parse_double
 from lakerefine.sources.bronze import SchemaChangeError, land_bronze, read_bronze
 from lakerefine.sources.documents import field_presence, parse_documents
 from lakerefine.sources.extract import extract_ranges, extract_since_cursor, key_range_predicates
@@ -175,3 +177,27 @@ def test_document_files_read_line_by_line(spark, scratch):
     assert sorted(((r.doc_id, r.price, r.corrupt_record) for r in rows), key=repr) == sorted(
         [("a", 1.5, None), ("b", None, None), (None, None, '{"_id": ')], key=repr)
     assert all(r.source_file.endswith("export.jsonl") for r in rows)
+
+
+@pytest.mark.parametrize("name", ["plain", "a b", "50%", "x#y", "[z]"])
+def test_snapshot_never_overwrites_its_own_input(spark, scratch, name):
+    path = f"{scratch}/{name}"
+    spark.range(5).write.parquet(path)
+    source = spark.read.option("pathGlobFilter", "*.parquet").parquet(path.replace("[", "\\[").replace("]", "\\]"))
+    with pytest.raises(ValueError):
+        write_snapshot(source.where("id > 1"), path)
+    assert source.count() == 5
+
+
+def test_only_one_whole_json_object_is_a_document(spark):
+    bodies = {'{"title":"a"}': "a", ' {"title":"a"} ': "a", '{"title":"a"} junk': None, '{"title":"a"}{"title":"b"}': None,
+              '{"title":"a"}}': None, '[1]': None, '': None, '{"title":"a"},"end":true,"x":{"y":1}': None}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = df.select("body", text_at(parse_object("body"), "$.title").alias("title")).collect()
+    assert {r.body: r.title for r in got} == bodies
+
+
+def test_numbers_are_read_strictly(spark):
+    texts = {"4.5": 4.5, " 7 ": 7.0, ".5": 0.5, "1e2": 100.0, "Inf": None, "nan": None, "5f ": None, "10d": None, "": None, "4,5": None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.v for r in df.select("t", parse_double("t").alias("v")).collect()} == texts
