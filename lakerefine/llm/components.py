@@ -13,7 +13,8 @@ from lakerefine.session import materialize
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """``node`` and ``component`` (its smallest reachable node) for every node that has a link.
+    """``node`` and ``component`` (the smallest node that links reach from it) for every linked node but the
+    smallest of each component.
 
     Self-links and repeated links are harmless; links with a null end are ignored. An empty link
     table gives an empty result.
