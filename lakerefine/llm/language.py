@@ -31,7 +31,7 @@ SWITCH_COST = 12.0
 FOREIGN = -50.0
 #: A language is written in a script if at least this share of its letters is.
 SCRIPT_SHARE = 0.02
-CHARS_AT_ONCE = 8_000_000
+CHARS_AT_ONCE = 1_500_000
 #: First code points of Unicode ranges and the script there; what lies between is "other".
 SCRIPTS = (
     (0x0041, "latin"), (0x0250, "other"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"),
@@ -111,14 +111,17 @@ def read_words(texts: Sequence[str]) -> Words:
     )
 
 
-def chunks(texts: Sequence[str]) -> Iterator[Sequence[str]]:
-    """Consecutive texts of about ``CHARS_AT_ONCE`` characters."""
-    begin, size = 0, 0
-    for i, text in enumerate(texts, 1):
-        size += len(text)
-        if size > CHARS_AT_ONCE or i == len(texts):
-            yield texts[begin:i]
-            begin, size = i, 0
+def chunks(texts: Sequence[str]) -> Iterator[list[int]]:
+    """The numbers of texts of like length that have about ``CHARS_AT_ONCE`` characters together."""
+    chunk, size = [], 0
+    for i in sorted(range(len(texts)), key=lambda i: len(texts[i])):
+        if chunk and size + len(texts[i]) > CHARS_AT_ONCE:
+            yield chunk
+            chunk, size = [], 0
+        chunk.append(i)
+        size += len(texts[i])
+    if chunk:
+        yield chunk
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
@@ -128,14 +131,13 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
     def count(batches: Batches) -> Batches:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
-            table = pa.Table.from_batches([batch]).sort_by(lang)
-            names = table.column(lang).to_pylist()
-            texts = table.column(text).to_pylist()
-            for name in dict.fromkeys(names):
-                i = names.index(name)
+            by_name: dict[str, list[str]] = {}
+            for own_text, name in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                by_name.setdefault(name, []).append(own_text)
+            for name, texts in by_name.items():
                 own = counts.setdefault(name, np.zeros(BUCKETS + len(SCRIPT_NAMES), np.int64))
-                for part in chunks(texts[i:i + names.count(name)]):
-                    words = read_words(part)
+                for part in chunks(texts):
+                    words = read_words([texts[i] for i in part])
                     own[:BUCKETS] += np.bincount(words.buckets, minlength=BUCKETS)
                     own[BUCKETS:] += np.bincount(words.script, words.letters, len(SCRIPT_NAMES)).astype(np.int64)
         for name, own in counts.items():
@@ -196,19 +198,17 @@ def predict_languages(docs: DataFrame, model: LanguageModel, keys: Sequence[str]
     """``keys``, ``lang_pred`` and ``score`` (the share of letters in spans of that language)."""
 
     def made(texts: list[str]) -> list[list]:
-        names, shares = [], []
-        for part in chunks(texts):
-            words = read_words(part)
-            if not model.languages:
-                names += [UNKNOWN] * len(part)
-                shares += [0.0] * len(part)
-                continue
+        names, shares = [UNKNOWN] * len(texts), [0.0] * len(texts)
+        for part in chunks(texts) if model.languages else ():
+            words = read_words([texts[i] for i in part])
             n = len(model.languages)
             owner = np.repeat(np.arange(len(part)), np.diff(words.first))
             held = np.bincount(owner * n + label_words(words, model), words.letters, len(part) * n).reshape(-1, n)
             total = held.sum(axis=1)
-            names += [model.languages[i] if t else UNKNOWN for i, t in zip(held.argmax(axis=1), total, strict=True)]
-            shares += (held.max(axis=1) / np.maximum(total, 1)).tolist()
+            share = held.max(axis=1) / np.maximum(total, 1)
+            for i, best, some, own in zip(part, held.argmax(axis=1), total, share.tolist(), strict=True):
+                if some:
+                    names[i], shares[i] = model.languages[best], own
         return [names, shares]
 
     return map_texts(docs, list(keys), text, "lang_pred string, score double", made)
@@ -219,18 +219,17 @@ def language_spans(docs: DataFrame, model: LanguageModel, keys: Sequence[str] =
     """``keys`` and ``spans``: in order, the stretches of each text that are in one language."""
 
     def made(texts: list[str]) -> list[list]:
-        found: list[list[dict]] = []
-        for part in chunks(texts):
-            words = read_words(part)
-            label = label_words(words, model) if model.languages else []
+        found: list[list[dict]] = [[] for _ in texts]
+        for part in chunks(texts) if model.languages else ():
+            words = read_words([texts[i] for i in part])
+            label = label_words(words, model)
             for i, begin in enumerate(words.begin[:-1].tolist()):
-                spans: list[dict] = []
-                for w in range(words.first[i], words.first[i + 1]) if model.languages else ():
+                spans = found[part[i]]
+                for w in range(words.first[i], words.first[i + 1]):
                     name = model.languages[label[w]]
                     if not spans or spans[-1]["lang"] != name:
                         spans.append({"start": int(words.start[w]) - begin, "lang": name})
                     spans[-1]["stop"] = int(words.stop[w]) - begin
-                found.append(spans)
         return [found]
 
     return map_texts(docs, list(keys), text, "spans array<struct<start: int, stop: int, lang: string>>", made)
