@@ -173,7 +173,7 @@ def learn_proposals(docs: DataFrame, text: str = "text") -> ProposalModel | None
     sample = _spans(docs.select(text).sample(share, seed=7), text).select(F.explode("pii_proposed").alias("p"))
     rows = materialize(sample.select(
         "p.features.*", F.col("p.known").cast("double").alias("label"),
-        (F.pmod(F.xxhash64("p"), F.lit(2)) == 0).alias("fits")).coalesce(4), "pii-proposals")
+        (F.pmod(F.xxhash64("p"), F.lit(2)) == 0).alias("fits")).repartition(4), "pii-proposals")
     if rows.where("fits").agg(F.countDistinct("label")).first()[0] < 2:
         return None
     names = [c for c in rows.columns if c not in ("label", "fits")]
