@@ -100,9 +100,8 @@ def chart_week_over_week_prices(spark: SparkSession, data_dir: str) -> DataFrame
 def evaluate_alert_rules(spark: SparkSession, data_dir: str,
                          as_of: dt.datetime = dt.datetime(2022, 6, 1)) -> DataFrame:
     """Evaluate the active alert rules as of ``as_of``."""
-    cat = catalog(spark, data_dir).select("product_id", "store_id")
-    snaps = silver(spark, data_dir).join(cat, "product_id", "left")
-    return evaluate_alerts(snaps, table(spark, data_dir, "alert_rules"), table(spark, data_dir, "stores"), as_of)
+    return evaluate_alerts(silver(spark, data_dir), catalog(spark, data_dir), table(spark, data_dir, "alert_rules"),
+                           table(spark, data_dir, "stores"), as_of)
 
 
 def available_rated_price_filter(spark: SparkSession, data_dir: str) -> DataFrame:

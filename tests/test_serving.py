@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lakerefine.functions.time import parse_date, parse_timestamp
+from lakerefine.jobs.serving import evaluate_alert_rules
 from lakerefine.operators.clean import derive_columns
 from lakerefine.plans.serve import chart_dataset, create_table_as, materialize_summary, query_lake, rollup_summary
 
@@ -56,3 +57,9 @@ def test_format_parsers_and_derived_columns(spark):
     df = spark.createDataFrame([("2021-06-01 10:20:30", "01/06/2021"), ("junk", "31/02/2021")], "a string, b string")
     out = derive_columns(df, {"t": parse_timestamp("a"), "d": parse_date("b", "dd/MM/yyyy")}).collect()
     assert [(r.t, r.d) for r in out] == [(dt.datetime(2021, 6, 1, 10, 20, 30), dt.date(2021, 6, 1)), (None, None)]
+
+
+def test_ungrouped_alerts_report_an_empty_window(spark, sf001):
+    rows = evaluate_alert_rules(spark, sf001, as_of=dt.datetime(2030, 1, 1)).collect()
+    rules = spark.read.parquet(f"{sf001}/alert_rules.parquet").where("is_active and size(group_by) = 0").collect()
+    assert {r.rule_id for r in rules} == {r.rule_id for r in rows if r.group_key == ""} != set()
