@@ -6,13 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakerefine.jobs import catalog_sync, files, history, ingestion, refine, reports, serving, streams
+from lakerefine.jobs import catalog_sync, files, history, ingestion, offers, quality, refine, reports, serving, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (refine, reports, history, serving, ingestion, files, streams, catalog_sync)
+_MODULES = (refine, reports, history, offers, serving, quality, ingestion, files, streams, catalog_sync)
 _NOT_JOBS = {
-    "refine_wishlist", "refresh_silver_partition", "backfill_silver_partitions", "documents_to_silver",
+    "refine_wishlist", "refine_lake_table", "refresh_silver_partition", "backfill_silver_partitions", "documents_to_silver",
     "daily_price_ranges", "load_price_targets", "upsert_catalog", "rated",
 }
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,8 @@ def table_path(root: str, layer: str, name: str) -> str:
 
 def lake_table(spark: SparkSession, root: str, layer: str, name: str,
                format: str = "parquet") -> DataFrame:
-    """Open a table by root, layer and name. A missing table raises."""
-    return read_table(spark, table_path(root, layer, name), format)
+    """Open a table by root, layer and name, which are taken literally. A missing table raises."""
+    return read_table(spark, re.sub(r"([\[\]{}*?\\])", r"\\\1", table_path(root, layer, name)), format)
 
 
 def s3_settings(endpoint: str, access_key: str, secret_key: str,

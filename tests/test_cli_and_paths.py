@@ -1,8 +1,12 @@
 """Command line listing and lake table addressing."""
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from lakerefine.__main__ import main
+from lakerefine.jobs.refine import describe_lake_table
 from lakerefine.jobs.registry import jobs
-from lakerefine.sources.lake import BRONZE, SILVER, s3_settings, table_path
+from lakerefine.sources.lake import BRONZE, SILVER, lake_table, s3_settings, table_path, write_snapshot
 
 
 def test_list_shows_every_job_with_its_purpose(capsys):
@@ -22,8 +26,35 @@ def test_table_paths_for_local_and_object_store_roots():
 
 
 def test_unknown_job_is_rejected(capsys):
-    import pytest
-
     with pytest.raises(SystemExit):
         main(["run", "no_such_job", "/nowhere"])
     assert "invalid choice" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("name", ["awl_bg", "50% off #1", "a [b] {c}"])
+def test_refine_replaces_the_named_silver_table_of_a_lasting_lake(spark, sf001, scratch, name):
+    root = f"{scratch}/my lake"
+    bronze = spark.read.parquet(f"{sf001}/wishlist_raw.parquet")
+    write_snapshot(bronze, table_path(root, BRONZE, name))
+    write_snapshot(spark.range(3).withColumnRenamed("id", "former"), table_path(root, SILVER, name))
+    write_snapshot(spark.range(3), table_path(root, SILVER, "other"))
+    for _ in range(2):
+        main(["refine", root, "--bronze", name, "--silver", name])
+    silver = lake_table(spark, root, SILVER, name)
+    assert silver.count() == bronze.count() and "former" not in silver.columns
+    assert lake_table(spark, root, BRONZE, name).count() == bronze.count()
+    assert lake_table(spark, root, SILVER, "other").count() == 3
+
+
+def test_refine_without_a_bronze_table_leaves_silver_as_it_was(spark, scratch):
+    write_snapshot(spark.range(3), table_path(scratch, SILVER, "awl_bg"))
+    with pytest.raises(AnalysisException):
+        main(["refine", scratch])
+    assert lake_table(spark, scratch, SILVER, "awl_bg").count() == 3
+
+
+def test_describe_a_table_by_root_layer_and_name(spark, sf001):
+    got = [tuple(r) for r in describe_lake_table(spark, sf001).collect()]
+    assert got[0] == (1, "_id", "string")
+    assert (3, "_airbyte_emitted_at", "timestamp") in got
+    assert (10, "price", "double") in got and len(got) == 18
