@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakerefine.functions.text import ColumnOrName, as_col
+from lakerefine.functions.text import ColumnOrName, as_col, case_when, str_concat, str_prefix
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _SECONDS_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -29,10 +29,10 @@ def parse_seconds(c: ColumnOrName, hour_clock: int = 24) -> Column:
     a 12-hour clock without an AM/PM marker, as older silver tables did: hours 01-11 keep
     their value, 12 becomes 00, and 00 and 13-23 give NULL.
     """
-    text = F.substring(as_col(c), 1, 19)
+    text = str_prefix(c, 19)
     shaped = text.rlike(_SECONDS_TEXT)
     if hour_clock == 24:
-        return F.when(shaped, text.try_cast("timestamp_ntz"))
+        return case_when(shaped, text.try_cast("timestamp_ntz"))
     if hour_clock != 12:
         raise ValueError("hour_clock must be 24 or 12")
     hour = F.substring(text, 12, 2)
@@ -46,7 +46,7 @@ def parse_seconds(c: ColumnOrName, hour_clock: int = 24) -> Column:
 
 def parse_ymd(year: Column, month: Column, day: Column) -> Column:
     """A date from text parts that must have 4, 2 and 2 digits and form a real date."""
-    return ymd_text_to_date(F.concat(year, F.lit("-"), month, F.lit("-"), day))
+    return ymd_text_to_date(str_concat(year, F.lit("-"), month, F.lit("-"), day))
 
 
 def ymd_text_to_date(text: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakerefine.jobs.common import catalog, silver, table
+from lakerefine.functions.text import flag_is_false
 from lakerefine.functions.time import ntz_epoch_micros, ntz_literal
 from lakerefine.operators import sequences as seq
 from lakerefine.session import materialize
@@ -41,7 +42,7 @@ def list_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     per_list = latest.groupBy("list_id").agg(
         F.count(F.lit(1)).alias("n_products"),
         F.sum("last_price").alias("current_value"),
-        F.count_if(~F.col("last_available")).alias("n_out_of_stock"),
+        F.count_if(flag_is_false("last_available")).alias("n_out_of_stock"),
     )
     lists = table(spark, data_dir, "wishlists").select("list_id", "owner_handle", "list_name")
     return lists.join(per_list, "list_id", "left").select(
@@ -74,7 +75,7 @@ def availability_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
              F.max_by("is_available", "run_start").alias("last_available"))
         .where(F.col("n_unavailable_runs") > 0)
         .select("product_id", "n_unavailable_runs", "longest_unavailable_run",
-                (~F.col("last_available")).alias("currently_unavailable"))
+                flag_is_false("last_available").alias("currently_unavailable"))
     )
 
 

@@ -48,7 +48,7 @@ def hourly_capture_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("product_id").alias("n_products"),
     )
     hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
-    return F.broadcast(hours).join(counts, "hour", "left").select(
+    return hours.join(F.broadcast(counts), "hour", "left").select(
         "hour",
         F.coalesce("n_snapshots", F.lit(0)).cast("bigint").alias("n_snapshots"),
         F.coalesce("n_products", F.lit(0)).cast("bigint").alias("n_products"),
@@ -189,7 +189,7 @@ def price_band_assignment(spark: SparkSession, data_dir: str,
         F.count_distinct("product_id").alias("n_products"),
         F.sum(F.col("price") * F.col("n")).alias("price_sum"),
     )
-    return F.broadcast(band_df.select("band")).join(per_band, "band", "left").select(
+    return band_df.select("band").join(F.broadcast(per_band), "band", "left").select(
         "band",
         F.coalesce("n_snapshots", F.lit(0)).cast("bigint").alias("n_snapshots"),
         F.coalesce("n_products", F.lit(0)).cast("bigint").alias("n_products"),
@@ -352,7 +352,7 @@ def silver_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     columns = spark.createDataFrame(list(enumerate(names)), "i int, col_name string")
     zero = F.lit(0).cast("bigint")
-    return F.broadcast(columns).join(per_col, "i", "left").select(
+    return columns.join(F.broadcast(per_col), "i", "left").select(
         "col_name",
         *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in ("n_rows", "n_null", "n_distinct", "n_marker")],
     )

@@ -17,7 +17,7 @@ from lakerefine.plans.serve import (
     rollup_summary,
 )
 from lakerefine.session import materialize, work_dir
-from lakerefine.sources.lake import read_table
+from lakerefine.sources.lake import GOLD, lake_table, read_table, table_path
 
 PRODUCT_PERIOD_SQL = """
 SELECT reference_date, list_id, price, is_available, review_stars
@@ -52,9 +52,10 @@ def store_query_result_table(spark: SparkSession, data_dir: str,
     return create_table_as(spark, name, daily_price_ranges(silver(spark, data_dir)), path)
 
 
-def materialize_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sums, counts, minima and maxima by day, list and product, stored by day."""
-    path = f"{work_dir(spark, 'summary')}/03_gold/price_summary"
+def materialize_price_summary(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """Sums, counts, minima and maxima by day, list and product, stored by day; in ``lake``, where
+    price_summary_rollup finds them, if it is given."""
+    path = table_path(lake or work_dir(spark, "summary"), GOLD, "price_summary")
     s = silver(spark, data_dir).withColumn("day", F.to_date("reference_date"))
     materialize_summary(s, ["day", "list_id", "product_id"], path, partition_by=["day"])
     return read_table(spark, path).select(
@@ -164,14 +165,13 @@ def products_with_unavailable_snapshot(spark: SparkSession, data_dir: str) -> Da
     )
 
 
-def price_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-day report read from the stored price summary rather than from silver: the
-    summary's sums, counts, minima and maxima re-aggregate exactly, and the means are
-    derived from them."""
-    path = f"{work_dir(spark, 'summary')}/03_gold/price_summary"
-    s = silver(spark, data_dir).withColumn("day", F.to_date("reference_date"))
-    materialize_summary(s, ["day", "list_id", "product_id"], path, partition_by=["day"])
-    daily = rollup_summary(read_table(spark, path), ["day"])
+def price_summary_rollup(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """Per-day report from the price summary stored in ``lake``, or, without one, from a summary made for it.
+
+    The summary's sums, counts, minima and maxima re-aggregate exactly, and the means are derived from them.
+    """
+    summary = lake_table(spark, lake, GOLD, "price_summary") if lake else materialize_price_summary(spark, data_dir)
+    daily = rollup_summary(summary, ["day"])
     return daily.select(
         "day", "n_snapshots", "n_priced", "price_sum", "price_min", "price_max", "n_available", "n_rated",
         "stars_sum",

@@ -19,6 +19,7 @@ from lakerefine.functions.text import (
     array_item,
     as_col,
     map_values,
+    null_test,
     parse_double,
     regex_group,
     str_lower,
@@ -134,7 +135,7 @@ def clean_long_date(df: DataFrame, col: str = "added_date",
 
 def flag_available(df: DataFrame, src: str = "availability", dst: str = "is_available") -> DataFrame:
     """In stock exactly when there is no availability message."""
-    return df.withColumn(dst, F.col(src).isNull())
+    return derive_columns(df, {dst: null_test(src)})
 
 
 def clean_availability_date(df: DataFrame, src: str = "availability", dst: str = "availability_date",
@@ -153,13 +154,13 @@ def clean_rating(df: DataFrame, col: str = "review_stars", missing: float = MISS
 
 def flag_sellers(df: DataFrame, src: str = "sellers_price", dst: str = "has_sellers") -> DataFrame:
     """True when another seller's price is present (the price is not parsed)."""
-    return df.withColumn(dst, F.col(src).isNotNull())
+    return derive_columns(df, {dst: ~null_test(src)})
 
 
 def clean_delivery_fee(df: DataFrame, src: str = "delivery_price", flag: str = "has_delivery_tax",
                        dst: str = "delivery_tax_price") -> DataFrame:
     """Flag a shown delivery fee (zero included) and rename the fee in place."""
-    return df.withColumn(flag, F.col(src).isNotNull()).withColumnsRenamed({src: dst})
+    return rename_columns(derive_columns(df, {flag: ~null_test(src)}), {src: dst})
 
 
 def bronze_to_silver(df: DataFrame, hour_clock: int = 24,

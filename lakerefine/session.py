@@ -48,8 +48,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder for one run of ``purpose`` under the checkpoint folder."""
-    return f"{checkpoint_root(spark)}/lakerefine/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A new, unused folder for one run of ``purpose`` under the checkpoint folder.
+
+    All folders of one Spark application lie in a folder named by its id, which can be deleted as a whole once
+    the application has ended and its results are no longer needed.
+    """
+    app = spark.sparkContext.applicationId
+    return f"{checkpoint_root(spark)}/lakerefine/{app}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:

@@ -11,6 +11,7 @@ from lakerefine.jobs.catalog_sync import incremental_extract_by_cursor, upsert_c
 from lakerefine.jobs.refine import backfill_silver_partitions, refresh_silver_partition
 from lakerefine.operators.clean import bronze_to_silver
 from lakerefine.operators.dedupe import latest_by_key
+from lakerefine.jobs.serving import materialize_price_summary, price_summary_rollup
 from lakerefine.jobs.streams import refresh_silver_from_new_bronze
 from lakerefine.operators.dedupe import LANDING_ORDER
 from lakerefine.sources.batches import fold_batches, read_latest, read_updated
@@ -176,3 +177,9 @@ def test_upsert_restarted_after_a_stop_replays_idempotently(spark, sf001, scratc
     stream_upsert_latest(spark, src, table, ck, raw.schema, columns=UPSERT_COLUMNS, max_files=1)
     expected = latest_by_key(raw.select(*UPSERT_COLUMNS))
     assert_same(spark_rows(read_latest(spark, table, "_id", LANDING_ORDER).select(*UPSERT_COLUMNS)), spark_rows(expected))
+
+
+def test_rollup_reads_the_summary_stored_in_the_lake(spark, sf001, scratch):
+    materialize_price_summary(spark, sf001, lake=f"{scratch}/lake")
+    stored = price_summary_rollup(spark, "/no/such/folder", lake=f"{scratch}/lake")
+    assert_same(spark_rows(stored), spark_rows(price_summary_rollup(spark, sf001)))
