@@ -12,6 +12,8 @@ content chooses it, the least byte-group hash in the first ``window`` bytes of a
 3. Only where one of them does not, at the edges of repeated passages, are the remaining strings of that
    name merged in and compared one by one.
 
+Strings count as equal when two 64-bit digests agree: that of the string and that of its name.
+
 Null texts count as empty. Rows that repeat, with their key, are repeated text like any other. An empty
 table gives an empty result.
 """
@@ -91,13 +93,13 @@ def repeated_spans(docs: DataFrame, row: str, text: str, length: int) -> DataFra
     shared = store(samples.table.join(_repeated(samples.table, "name"), "name"), "shared-names").table
     samples.discard()
 
-    ends = shared.select(F.explode(
+    ends = shared.select("name", F.explode(
         F.when(F.col("first") == F.col("last"), F.array("head")).otherwise(F.array("head", "tail"))).alias("string"))
-    again = store(_repeated(ends, "string"), "repeated-ends").table
+    again = store(_repeated(ends, "name", "string"), "repeated-ends").table
     marked = store(
         shared
-        .join(again.select(F.col("string").alias("head"), F.lit(True).alias("head_again")), "head", "left")
-        .join(again.select(F.col("string").alias("tail"), F.lit(True).alias("tail_again")), "tail", "left")
+        .join(again.select("name", F.col("string").alias("head"), F.lit(True).alias("head_again")), ["name", "head"], "left")
+        .join(again.select("name", F.col("string").alias("tail"), F.lit(True).alias("tail_again")), ["name", "tail"], "left")
         .select("row", "first", "last", "name",
                 (F.col("head_again").isNotNull() & F.col("tail_again").isNotNull()).alias("settled")),
         "marked-samples").table
@@ -172,9 +174,9 @@ def _compare(length: int) -> Callable[[Batches], Batches]:
     return run
 
 
-def _repeated(table: DataFrame, column: str) -> DataFrame:
-    """The values that ``column`` holds more than once."""
-    return table.groupBy(column).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(column).hint("rebalance")
+def _repeated(table: DataFrame, *columns: str) -> DataFrame:
+    """The values that ``columns`` hold more than once."""
+    return table.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*columns).hint("rebalance")
 
 
 def remove_repeats(docs: DataFrame, keys: Sequence[str] = ("doc_id",), text: str = "text",
