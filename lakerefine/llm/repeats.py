@@ -10,7 +10,8 @@ content chooses it, the least byte-group hash in the first ``window`` bytes of a
 2. What shares a name is refined: the first and the last string that each sampled position stands for
    are compared with all others. If both occur again, every byte between is covered.
 3. Only where one of them does not, at the edges of repeated passages, are the remaining strings of that
-   name merged in and compared one by one.
+   name merged in and compared: within a task, or for very frequent names by a sort over all tasks that
+   puts equal strings side by side.
 
 Strings count as equal when two 64-bit digests agree: that of the string and that of its name.
 
@@ -34,7 +35,7 @@ from lakerefine.llm.frames import Batches, runs, schema_with, store
 
 POSITION_BITS = 21
 BYTES_AT_ONCE = 1 << 20
-#: Names with more sampled positions are compared through counts, which need no task to hold them all.
+#: Names with more sampled positions are compared by sorting, which needs no task to hold them all.
 NAMES_AT_ONCE = 2000
 
 
@@ -118,8 +119,7 @@ def repeated_spans(docs: DataFrame, row: str, text: str, length: int) -> DataFra
     found = [settled, rare]
     if not places.where("frequent").isEmpty():
         merged = store(_read_strings(contents, places.where("frequent"), length, exploded=True), "strings").table
-        found.append(merged.join(_repeated(merged, "string"), "string").groupBy("row", "first").agg(
-            F.min("start").alias("start"), (F.max("start") + length).alias("stop")).drop("first"))
+        found.append(_sorted_repeats(merged, length))
     return reduce(DataFrame.unionByName, found).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
@@ -141,16 +141,17 @@ def _read_strings(contents: DataFrame, places: DataFrame, length: int, exploded:
                 sizes = [len(d) for d in digests]
                 first = np.repeat(np.array(firsts, np.int64), sizes)
                 start = np.concatenate([f + np.arange(n) for f, n in zip(firsts, sizes, strict=True)] or [first])
-                arrays = [np.repeat(np.array(rows, np.int64), sizes), first, start,
+                arrays = [np.repeat(np.array(rows, np.int64), sizes), np.repeat(np.array(names, np.int64), sizes), first, start,
                           np.concatenate([*digests, np.zeros(0, np.uint64)]).view(np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=["row", "first", "start", "string"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(a) for a in arrays], names=["row", "name", "first", "start", "string"])
             else:
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array(c, pa.int64()) for c in (rows, names, firsts)),
                      pa.array([d.tobytes() for d in digests], pa.binary())], names=["row", "name", "first", "strings"])
 
     by_row = places.groupBy("row").agg(F.collect_list(F.struct("name", "first", "last")).alias("places"))
-    schema = "row long, first long, start long, string long" if exploded else "row long, name long, first long, strings binary"
+    schema = "row long, name long, first long, " + ("start long, string long" if exploded else "strings binary")
     return contents.join(by_row.hint("rebalance"), "row").select("row", "content", "places").mapInArrow(read, schema)
 
 
@@ -174,6 +175,52 @@ def _compare(length: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def _sorted_repeats(strings: DataFrame, length: int) -> DataFrame:
+    """From one row per string, what those that occur again cover.
+
+    Splitters may fall between equal strings, so that many copies spread over tasks. The first and last string
+    of a task are therefore also compared across tasks.
+    """
+
+    def compare(batches: Batches) -> Batches:
+        n, held, again = 0, np.zeros((5, 0), np.int64), False
+        for batch in batches:
+            if batch.num_rows:
+                own = np.stack([c.to_numpy() for c in batch.columns])
+                if not n:
+                    yield made(own[:, :1], at_edge=True)
+                n += batch.num_rows
+                own = np.hstack([held, own])
+                same = (own[3:, 1:] == own[3:, :-1]).all(axis=0)
+                equal = np.append(again, same)
+                equal[:-1] |= same
+                yield made(own[:, :-1][:, equal[:-1]])
+                held, again = own[:, -1:], equal[-1]
+        if again:
+            yield made(held)
+        if n > 1:
+            yield made(held, at_edge=True)
+
+    def made(found: np.ndarray, at_edge: bool = False) -> pa.RecordBatch:
+        size = found.shape[1]
+        return pa.RecordBatch.from_arrays(
+            [*map(pa.array, found[:3]), *(map(pa.array, found[3:]) if at_edge else [pa.nulls(size, pa.int64())] * 2)],
+            names=["row", "first", "start", "name", "string"])
+
+    order = ["string", "name", "row", "start"]
+    compared = store(
+        strings.select("row", "first", "start", "name", "string")
+        .repartitionByRange(*order).sortWithinPartitions(*order)
+        .mapInArrow(compare, "row long, first long, start long, name long, string long")
+        .groupBy("row", "first", "name", "string")
+        .agg(F.min("start").alias("start"), (F.max("start") + length).alias("stop"), F.count(F.lit(1)).alias("n")),
+        "compared-strings").table
+    edges = compared.where("string is not null")
+    across = edges.groupBy("name", "string").agg(F.sum("n").alias("copies")).where("copies > 1")
+    return compared.where("string is null").select("row", "start", "stop").unionByName(
+        edges.join(across, ["name", "string"]).select("row", "start", "stop"))
+
+
 def _repeated(table: DataFrame, *columns: str) -> DataFrame:
     """The values that ``columns`` hold more than once."""
     return table.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*columns).hint("rebalance")

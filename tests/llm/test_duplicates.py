@@ -92,6 +92,18 @@ def test_repeated_passages(docs, monkeypatch, length, at_once):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == expected
 
 
+def test_equal_strings_on_both_sides_of_a_splitter(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for values in ([7] * 40, [1, 2, 2, 3, 3, 3, 4], range(9), [5], [5, 5], RNG.integers(0, 30, 60).tolist()):
+            table = spark.createDataFrame(
+                [(i, 0, i, i, v) for i, v in enumerate(values)], "row long, name long, first long, start long, string long")
+            got = {r.row for r in repeats._sorted_repeats(table, 1).collect()}
+            assert got == {i for i, v in enumerate(values) if list(values).count(v) > 1}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_duplicates(none).count() == near_duplicates(none).count() == repeats.remove_repeats(none).count() == 0
