@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakerefine.jobs.common import catalog, silver, table
 from lakerefine.operators.alerts import evaluate_alerts
 from lakerefine.plans.serve import (
+    chart_dataset,
     create_table_as,
     materialize_summary,
     query_lake,
@@ -65,17 +66,16 @@ def materialize_price_summary(spark: SparkSession, data_dir: str, lake: str | No
 
 def price_chart_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots, mean and least price and availability per capture day and store."""
-    per_product = (
-        silver(spark, data_dir).where(F.col("reference_date").isNotNull())
-        .groupBy(F.to_date("reference_date").alias("day"), "product_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("price_sum"),
-             F.count("price").alias("n_priced"), F.min("price").alias("min_price"),
-             F.count_if("is_available").alias("n_available"))
+    per_product = chart_dataset(
+        silver(spark, data_dir), "reference_date", "day", ["product_id"],
+        {"n": F.count(F.lit(1)), "price_sum": F.sum("price"), "n_priced": F.count("price"),
+         "min_price": F.min("price"), "n_available": F.count_if("is_available")},
+        where=F.col("reference_date").isNotNull(),
     )
     cat = catalog(spark, data_dir).select("product_id", "store_id")
     return (
         per_product.join(cat, "product_id", "left")
-        .groupBy("day", "store_id")
+        .groupBy(F.to_date("bucket").alias("day"), "store_id")
         .agg(F.sum("n").alias("n_snapshots"), F.sum("price_sum").alias("price_sum"),
              F.sum("n_priced").alias("n_priced"), F.min("min_price").alias("min_price"),
              F.sum("n_available").alias("n_available"))
