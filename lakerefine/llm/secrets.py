@@ -23,9 +23,13 @@ ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+#: The credential word may end a longer name, as in DB_PWD or dbPwd, and a scheme may precede the value.
+#: The value is only looked at, so that the search goes on within it: it may itself be a credential word.
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|credentials?|auth(?:orization)?|bearer|login|"""
-    r"""(?:private|access|client|session)[_ -]?(?:key|id|token))\b["']?\s{0,3}(?:[:=]|is\b)\s{0,3}["']?([^\s"'<>,;]{6,})""",
+    r"""(?:(?<![A-Z0-9])|(?-i:(?<=[a-z0-9])(?=[A-Z])))"""
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret(?:[_ -]?key)?|credentials?|auth(?:orization)?|bearer|login|"""
+    r"""(?:private|access|client|session)[_ -]?(?:key|id|token))\b["']?\s{0,3}(?:[:=]|is\b)\s{0,3}["']?"""
+    r"""(?:(?:bearer|basic|digest|token)\s{1,3})?(?=([^\s"'<>,;]{6,}))""",
     re.I | re.A)
 MIN_VALUE = 6
 MIN_GUESSES = 8.0
@@ -81,11 +85,11 @@ def secret_spans(text: str, ranks: Mapping[str, int]) -> Iterator[tuple[int, int
             known.append((m.start(), 0, m.end()))
     known += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     known += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    yield from known
     for m in CONTEXT.finditer(text):
         start, stop = m.span(1)
         if not any(a < stop and start < b for a, _, b in known) and guesses(m[1], ranks) >= MIN_GUESSES:
-            yield start, 3, stop
+            known.append((start, 3, stop))
+    yield from known
 
 
 def find_secrets(docs: DataFrame, ranks: Mapping[str, int], keys: Sequence[str] = ("doc_id",),
