@@ -3,7 +3,8 @@
 Three fixed patterns find assignments to credential names, access keys and long hexadecimal strings.
 Beyond those, whatever follows a wider range of credential words is cut into common words, dates,
 repeats, keyboard walks and single characters so that the cost of guessing the parts is least; a value
-that still takes ``MIN_GUESSES`` (a power of ten) is a secret rather than a word of the sentence.
+that still takes ``MIN_GUESSES`` (a power of ten) is a secret rather than a word of the sentence. Where a
+fixed pattern ends within such a value, at a symbol say, the whole value is a span beside the pattern's.
 
 Null texts count as empty. Rows may repeat, and an empty table gives an empty result.
 """
@@ -24,12 +25,13 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: The credential word may end a longer name, as in DB_PWD or dbPwd, and a scheme may precede the value.
-#: The value is only looked at, so that the search goes on within it: it may itself be a credential word.
+#: The value is only looked at: if it is easy to guess, it may itself be a credential word with a value.
 CONTEXT = re.compile(
     r"""(?:(?<![A-Z0-9])|(?-i:(?<=[a-z0-9])(?=[A-Z])))"""
     r"""(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret(?:[_ -]?key)?|credentials?|auth(?:orization)?|bearer|login|"""
-    r"""(?:private|access|client|session)[_ -]?(?:key|id|token))\b["']?\s{0,3}(?:[:=]|is\b)\s{0,3}["']?"""
-    r"""(?:(?:bearer|basic|digest|token)\s{1,3})?(?=([^\s"'<>,;]{6,}))""",
+    r"""token|api_?key|(?:private|access|client|session)[_ -]?(?:key|id|token))\b["']?\s{0,3}(?:[:=]|is\b)\s{0,3}["']?"""
+    r"""(?:(?:bearer|basic|digest|token)\s{1,3})?"""
+    r"""(?=((?<=")[^\s"]{6,}(?=")|(?<=')[^\s']{6,}(?=')|[^\s"'<>,;]{6,}))""",
     re.I | re.A)
 MIN_VALUE = 6
 MIN_GUESSES = 8.0
@@ -85,10 +87,14 @@ def secret_spans(text: str, ranks: Mapping[str, int]) -> Iterator[tuple[int, int
             known.append((m.start(), 0, m.end()))
     known += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     known += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    for m in CONTEXT.finditer(text):
-        start, stop = m.span(1)
-        if not any(a < stop and start < b for a, _, b in known) and guesses(m[1], ranks) >= MIN_GUESSES:
-            known.append((start, 3, stop))
+    at = 0
+    while m := CONTEXT.search(text, at):
+        start, at = m.span(1)
+        if not any(a <= start and at <= b for a, _, b in known):
+            if guesses(m[1], ranks) >= MIN_GUESSES:
+                known.append((start, 3, at))
+            else:
+                at = start
     yield from known
 
 
