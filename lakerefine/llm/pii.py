@@ -2,9 +2,10 @@
 
 Rules find e-mail addresses, IP addresses, card numbers and phone numbers. Beside them, wide
 generators propose everything that looks like a number or address of a person, overlaps included; a
-gradient-boosted tree model, trained on what the rules accept and reject, scores each proposal from its
-format and the words before it, and those above a calibrated threshold are added. The trees are turned
-into one expression, so that finding and redacting is a projection without a shuffle.
+gradient-boosted tree model scores each proposal from its format and the words before it, and those above
+a calibrated threshold are added. The model is trained on what the rules accept and reject, and on what
+they accept rewritten to forms that they miss, such as "(at)" for "@". The trees are turned into one
+expression, so that finding and redacting is a projection without a shuffle.
 
 Null texts count as empty. Rows may repeat, other columns are kept or ignored, and an empty table gives
 an empty result. Without proposals of both outcomes there is nothing to learn, and the rules stand alone.
@@ -45,6 +46,8 @@ CUES = {
     "cue_card": r"(?i)card|visa|credit|account|iban",
     "cue_mail": r"(?i)mail|contact|write to|@",
 }
+#: An "@" or what is written for it.
+AT = r"(?:@| ?[(\[]at[)\]] ?)"
 #: Documents that the model is trained on, at most about so many, drawn evenly from all.
 TRAINING_DOCS = 20_000
 PRECISION = 0.95
@@ -116,13 +119,17 @@ def _features(span: Column) -> dict[str, Column]:
         "digits": F.length(number),
         "separators": F.length(F.regexp_replace(value, "[^ ().-]", "")),
         "dots": F.length(F.regexp_replace(value, "[^.]", "")),
-        "at": value.contains("@"),
-        "dot_after_at": value.rlike("@.*[.]"),
+        "at": value.rlike(AT),
+        "dot_after_at": value.rlike(AT + "[A-Za-z0-9-]+[.][A-Za-z0-9-]"),
         "plus": value.startswith("+"),
         "luhn": F.when(long_enough, passes_luhn(number)).otherwise(False),
     } | {name: span["before"].rlike(cue) for name, cue in CUES.items()}
 
 
+def _feature_names() -> list[str]:
+    return list(_features(F.struct(F.lit("").alias("value"), F.lit("").alias("before"))))
+
+
 @dataclass
 class ProposalModel:
     """Boosted trees as nested (feature, threshold, left, right) or leaf values, with their weights, and
@@ -133,7 +140,7 @@ class ProposalModel:
     threshold: float
 
     def score(self, features: Column) -> Column:
-        names = list(_features(F.struct(F.lit("").alias("value"), F.lit("").alias("before"))))
+        names = _feature_names()
 
         def value(node: tuple | float) -> Column:
             if not isinstance(node, tuple):
@@ -146,7 +153,8 @@ class ProposalModel:
 
 def _spans(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with ``pii_<kind>`` (what the rules accept) and ``pii_proposed`` (all proposals, with
-    their features and whether a rule accepted an overlapping span)."""
+    their features, whether a rule accepted an overlapping span, and whether only their form may have
+    kept the rules from that)."""
     whole = F.coalesce(F.col(text), F.lit(""))
     found = docs.withColumns({f"found_{k}": _found(whole, k, p) for k, p in (PATTERNS | PROPOSALS).items()})
     ruled = found.withColumns({
@@ -156,34 +164,73 @@ def _spans(docs: DataFrame, text: str) -> DataFrame:
 
     def described(span: Column) -> Column:
         known = F.exists(accepted, lambda s: (s["start"] < span["stop"]) & (span["start"] < s["stop"]))
-        features = (value.cast("double").alias(name) for name, value in _features(span).items())
         return F.struct(span["start"].alias("start"), span["stop"].alias("stop"),
-                        F.struct(*features).alias("features"), known.alias("known"))
+                        _described(span).alias("features"), known.alias("known"),
+                        (~known & _unsure(span)).alias("unsure"))
 
     proposed = F.concat(*(_located(whole, p, F.col(f"found_{k}")) for k, p in PROPOSALS.items()))
     return ruled.withColumn("pii_proposed", F.transform(proposed, described)).drop(
         *(f"found_{k}" for k in PATTERNS | PROPOSALS))
 
 
+def _described(span: Column) -> Column:
+    return F.struct(*(value.cast("double").alias(name) for name, value in _features(span).items()))
+
+
+def _unsure(span: Column) -> Column:
+    """Whether a proposal that no rule accepts would pass with "@" for "(at)", or is a number without "+"
+    of a phone number's length after a word that announces one."""
+    value = span["value"]
+    phone = F.length(digits(value)).between(9, 15) & span["before"].rlike(CUES["cue_phone"])
+    return F.when(value.rlike(AT), value.rlike(AT + "[A-Za-z0-9-]+[.][A-Za-z0-9-]")).otherwise(phone)
+
+
+def _rewritten() -> Column:
+    """Accepted phone numbers and addresses in forms that the rules miss, and addresses in such a form
+    without the dot that the rules ask for, which stay rejected; the words before them are the real ones."""
+
+    def form(old: str, new: str, right: bool) -> Callable[[Column], Column]:
+        def changed(span: Column) -> Column:
+            value = F.regexp_replace(span["value"], old, new)
+            features = _described(F.struct(value.alias("value"), span["before"].alias("before")))
+            return F.struct(features.alias("features"), F.lit(right).alias("known"))
+
+        return changed
+
+    def forms(kind: str, right: bool, *changes: tuple[str, str]) -> list[Column]:
+        return [F.transform(f"pii_{kind}", form(old, new, right)) for old, new in changes]
+
+    return F.concat(
+        *forms("phone", True, (r"^\+", ""), (r"^\+[0-9]{1,3}[ ().-]+(?=(?:[^0-9]*[0-9]){7})", "")),
+        *forms("email", True, ("@", "(at)"), ("@", " (at) "), ("@", " [at] ")),
+        *forms("email", False, ("@([^.]*).*", "(at)$1"), ("@([^.]*).*", " (at) $1"), ("@([^.]*).*", " [at] $1")))
+
+
 def learn_proposals(docs: DataFrame, text: str = "text") -> ProposalModel | None:
     """Train on the proposals of about ``TRAINING_DOCS`` documents: half of them fit the trees, the rest
-    calibrate the threshold: at every score from there up, rules accept ``PRECISION`` of the proposals.
+    calibrate the threshold: at every score from there up, ``PRECISION`` of the proposals are right. Accepted spans in rewritten forms
+    count as proposals; those whose form alone may have kept the rules from accepting them are left out.
     None if the proposals there are all of one kind."""
     share = min(1.0, TRAINING_DOCS / max(docs.count(), 1))
-    sample = _spans(docs.select(text).sample(share, seed=7), text).select(F.explode("pii_proposed").alias("p"))
-    rows = materialize(sample.select(
-        "p.features.*", F.col("p.known").cast("double").alias("label"),
-        (F.pmod(F.xxhash64("p"), F.lit(2)) == 0).alias("fits")).repartition(4), "pii-proposals")
+    fits = F.pmod(F.xxhash64(text), F.lit(2)) == 0
+    judged = F.transform(F.filter("pii_proposed", lambda p: ~p["unsure"]), lambda p: F.struct(
+        p["features"].alias("features"), p["known"].alias("known")))
+    examples = _spans(docs.select(text).sample(share, seed=7), text).select(
+        fits.alias("fits"), F.explode(F.concat(judged, _rewritten())).alias("p"))
+    rows = materialize(
+        examples.select("p.features.*", F.col("p.known").cast("double").alias("label"), "fits")
+        .groupBy(*_feature_names(), "label", "fits")
+        .agg(F.count(F.lit(1)).cast("double").alias("n")), "pii-proposals")
     if rows.where("fits").agg(F.countDistinct("label")).first()[0] < 2:
         return None
-    names = [c for c in rows.columns if c not in ("label", "fits")]
-    fitted = GBTClassifier(maxIter=6, maxDepth=3, stepSize=0.3, seed=7, cacheNodeIds=False).fit(
+    names = _feature_names()
+    fitted = GBTClassifier(maxIter=6, maxDepth=3, stepSize=0.3, seed=7, cacheNodeIds=False, weightCol="n").fit(
         VectorAssembler(inputCols=names, outputCol="features").transform(rows.where("fits")))
     trees = [_tree(t._java_obj.rootNode()) for t in fitted.trees]
     model = ProposalModel(trees, list(fitted.treeWeights), float("inf"))
     score = F.round(model.score(F.struct(*names)), 2)
     held = rows.where("not fits").groupBy(score.alias("score")).agg(
-        F.sum("label").alias("right"), F.count("label").alias("n"))
+        F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n"))
     for row in held.orderBy(F.desc("score")).collect():
         if row["right"] < PRECISION * row["n"]:
             break
