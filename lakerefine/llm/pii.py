@@ -48,7 +48,7 @@ CUES = {
 }
 #: An "@" or what is written for it.
 AT = r"(?:@| ?[(\[]at[)\]] ?)"
-#: Documents that the model is trained on, at most about so many, drawn evenly from all.
+#: Documents that the trees are fitted on, at most about so many, drawn evenly from all.
 TRAINING_DOCS = 20_000
 PRECISION = 0.95
 
@@ -207,15 +207,16 @@ def _rewritten() -> Column:
 
 
 def learn_proposals(docs: DataFrame, text: str = "text") -> ProposalModel | None:
-    """Train on the proposals of about ``TRAINING_DOCS`` documents: half of them fit the trees, the rest
-    calibrate the threshold: at every score from there up, ``PRECISION`` of the proposals are right. Accepted spans in rewritten forms
+    """Fit trees on the proposals of about ``TRAINING_DOCS`` documents, at most half of all, and calibrate
+    the threshold on those of all others: at every score from there up, ``PRECISION`` of the proposals are
+    right. Which documents are fitted on depends on their texts alone. Accepted spans in rewritten forms
     count as proposals; those whose form alone may have kept the rules from accepting them are left out.
     None if the proposals there are all of one kind."""
-    share = min(1.0, TRAINING_DOCS / max(docs.count(), 1))
-    fits = F.pmod(F.xxhash64(text), F.lit(2)) == 0
+    share = min(0.5, TRAINING_DOCS / max(docs.count(), 1))
+    fits = F.pmod(F.xxhash64(text), F.lit(1 << 20)) < int(share * (1 << 20))
     judged = F.transform(F.filter("pii_proposed", lambda p: ~p["unsure"]), lambda p: F.struct(
         p["features"].alias("features"), p["known"].alias("known")))
-    examples = _spans(docs.select(text).sample(share, seed=7), text).select(
+    examples = _spans(docs.select(text), text).select(
         fits.alias("fits"), F.explode(F.concat(judged, _rewritten())).alias("p"))
     rows = materialize(
         examples.select("p.features.*", F.col("p.known").cast("double").alias("label"), "fits")
