@@ -34,10 +34,12 @@ def _keep(docs: DataFrame, rows: DataFrame, names: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in any language; those without a letter go."""
+    """Documents in any language; those without a letter go, and no others if no document has a label."""
     plain, _, text = _plain(docs)
     labels = docs.select("text", "lang") if "lang" in docs.columns else docs.select("text", F.lit(None).alias("lang"))
     model = language.learn_languages(labels)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     labelled = language.predict_languages(plain, model, keys=plain.columns, text=text)
     return labelled.where(F.col("lang_pred") != language.UNKNOWN).select(*plain.columns).toDF(*docs.columns)
 

@@ -5,6 +5,14 @@ from lakerefine.llm.queries import tokenizer_path
 from lakerefine.llm.tokens import tokenizer
 
 
+def test_documents_without_language_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "hello", None), (2, "été 漢字", None), (3, "12 !", None), (4, None, None)],
+                                 "doc_id long, text string, lang string")
+    for table in (docs, docs.drop("lang")):
+        kept = corpus_pipeline.keep_known_languages(spark, table, "")
+        assert kept.columns == table.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_each_decision_takes_effect(spark):
     long = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300))
     # Made-up documents: letters missing, copies, a near copy, an invented address, repeated rows and ids.
