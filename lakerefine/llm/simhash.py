@@ -10,7 +10,7 @@ key lies within the radius. Of the links found, each task returns a spanning for
 never expand into pairs.
 
 Null texts count as empty and have fingerprint zero, which links like any other. Rows may repeat; a
-row with a null key gets the component of its fingerprint. An empty table gives an empty result.
+row with a null key links like any other, and a component without a key is null. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -73,10 +73,13 @@ def near_duplicates(docs: DataFrame, keys: Sequence[str] = ("doc_id",), text: st
     ``component_id``, the smallest first key that links reach from the row (its own included)."""
     keys = list(keys)
     prints = materialize(fingerprints(docs, keys, text, shingle_words), "fingerprints")
-    nodes = materialize(prints.groupBy("print").agg(F.min(keys[0]).alias("first")), "distinct-prints")
-    linked = connected_components(near_links(nodes.where(F.col("first").isNotNull()), max_bits))
+    key = F.min(keys[0])
+    # Fingerprints without a key are told apart by their bits and come after all keys.
+    first = F.struct(key.isNull().alias("keyless"), key.alias("key"), F.when(key.isNull(), F.col("print")).alias("bits"))
+    nodes = materialize(prints.groupBy("print").agg(first.alias("first")), "distinct-prints")
+    linked = connected_components(near_links(nodes, max_bits))
     components = nodes.join(linked, nodes["first"] == linked["node"], "left").select(
-        "print", F.coalesce("component", "first").alias("component_id"))
+        "print", F.coalesce("component", "first")["key"].alias("component_id"))
     return prints.join(components.hint("rebalance"), "print").select(
         *keys, F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 

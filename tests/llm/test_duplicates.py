@@ -68,6 +68,14 @@ def test_near_duplicates(docs, monkeypatch, shard_rows):
         i: (f"{p:016x}", c) for i, (p, c) in enumerate(zip(prints, component, strict=True))}
 
 
+def test_fingerprints_without_an_id_link_others(spark, monkeypatch):
+    monkeypatch.setattr("lakerefine.llm.simhash.fingerprints", lambda docs, keys, *_: docs.select(*keys, "print"))
+    rows = [(5, 0b1111), (None, 0), (3, 0b11110000), (None, -1), (None, -2)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, print long")).collect()
+    assert sorted((r.fingerprint[-2:], r.component_id) for r in got) == [
+        ("00", 3), ("0f", 3), ("f0", 3), ("fe", None), ("ff", None)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     links = links.union(spark.createDataFrame([(900, 800), (900, 900), (None, 3)], "a long, b long"))
