@@ -41,7 +41,11 @@ def reference_sql(name: str) -> str:
     tables. Common table expressions available to it: ``bronze_cleaned`` (bronze rows with
     their cleaned values), ``silver``, ``documents_bronze`` (parsed staged documents),
     ``documents_cleaned`` and ``documents_silver``."""
-    text = _sql(name)
+    return with_silver(_sql(name))
+
+
+def with_silver(text: str) -> str:
+    """DuckDB SQL with the common table expressions that it names put before it."""
     used = set(re.findall(r"\b(silver|bronze_cleaned|documents_silver|documents_cleaned|documents_bronze)\b", text))
     ctes = []
     if used & {"documents_silver", "documents_cleaned", "documents_bronze"}:

@@ -11,6 +11,7 @@ from lakerefine.jobs.common import catalog, silver, table
 from lakerefine.functions.text import flag_is_false
 from lakerefine.functions.time import ntz_epoch_micros, ntz_literal
 from lakerefine.operators import sequences as seq
+from lakerefine.operators.asof import state_on_day
 from lakerefine.session import materialize
 
 
@@ -25,6 +26,34 @@ def latest_snapshot_per_product(spark: SparkSession, data_dir: str) -> DataFrame
     return seq.latest_state(states, ["product_id"])
 
 
+def price_when_wished(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wish's price when the item was put on the list against its latest price."""
+    s = silver(spark, data_dir).where("product_id is not null")
+    wishes = s.where("added_date is not null").select("list_id", "product_id", "added_date").distinct()
+    prices = s.where("reference_date is not null and price > 0").groupBy("product_id", "reference_date").agg(
+        F.min("price").alias("price"))
+    found = state_on_day(wishes, prices, "product_id", "added_date", "reference_date", "price")
+    return found.select(
+        "list_id", "product_id", "added_date", F.col("then_reference_date").alias("priced_at"),
+        F.col("then_price").alias("wished_price"), "last_price", (F.col("last_price") / F.col("then_price") - 1).alias("change_ratio"))
+
+
+def crawl_runs_per_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawler's runs over each wish list: start, end, size, longest gap and the pause before."""
+    return runs_of_captures(captures_per_list(silver(spark, data_dir)))
+
+
+def captures_per_list(s: DataFrame) -> DataFrame:
+    """Rows per list and capture time."""
+    return s.where("reference_date is not null").groupBy("list_id", "reference_date").agg(F.count(F.lit(1)).alias("n"))
+
+
+def runs_of_captures(captures: DataFrame, max_gap_s: int = 7200) -> DataFrame:
+    """Runs of a list's captures; a longer time than ``max_gap_s`` between two of them starts a new run."""
+    return seq.sessions(captures, ["list_id"], max_gap_s).select(
+        "list_id", "run_start", "run_end", F.col("n").alias("n_snapshots"), "longest_gap_s", "pause_before_s")
+
+
 def price_vs_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest crawled price against the catalogue list price."""
     latest = latest_snapshot_per_product(spark, data_dir).where(F.col("last_price").isNotNull())

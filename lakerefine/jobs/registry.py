@@ -13,7 +13,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 _MODULES = (refine, reports, history, offers, serving, quality, ingestion, files, streams, catalog_sync)
 _NOT_JOBS = {
     "refine_wishlist", "refine_lake_table", "refresh_silver_partition", "backfill_silver_partitions", "documents_to_silver",
-    "daily_price_ranges", "load_price_targets", "upsert_catalog", "rated",
+    "describe_lake_table", "captures_per_list", "runs_of_captures", "daily_price_ranges", "load_price_targets", "upsert_catalog", "rated",
 }
 
 

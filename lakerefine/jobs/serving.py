@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerefine.jobs.common import catalog, silver, table
+from lakerefine.jobs.ingestion import crawl_documents_to_silver
 from lakerefine.operators.alerts import evaluate_alerts
 from lakerefine.plans.serve import (
     chart_dataset,
     create_table_as,
+    daily_reach,
     materialize_summary,
     query_lake,
+    reach_of_periods,
     rollup_summary,
 )
 from lakerefine.session import materialize, work_dir
-from lakerefine.sources.lake import GOLD, lake_table, read_table, table_path
+from lakerefine.sources.lake import GOLD, SILVER, lake_table, read_table, table_path
 
 PRODUCT_PERIOD_SQL = """
 SELECT reference_date, list_id, price, is_available, review_stars
@@ -64,6 +67,31 @@ def materialize_price_summary(spark: SparkSession, data_dir: str, lake: str | No
         "price_max", "n_available", "n_rated", "stars_sum")
 
 
+def period_reach_from_daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots, distinct products and median price per month, quarter and year, from one stored sketch per day."""
+    path = table_path(work_dir(spark, "reach"), GOLD, "daily_reach")
+    daily_reach(silver(spark, data_dir)).write.parquet(path)
+    return reach_of_periods(read_table(spark, path))
+
+
+def silver_organised_for_joins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both silver tables stored by product under names, and their daily prices compared without moving rows."""
+    out = work_dir(spark, "by-product")
+    sides = {"wishlist": silver(spark, data_dir), "documents": crawl_documents_to_silver(spark, data_dir)}
+    daily = []
+    for side, s in sides.items():
+        name = f"silver_{side}_by_product"
+        stored = create_table_as(spark, name, s, table_path(out, SILVER, name), bucket_by="product_id")
+        daily.append(
+            stored.where("product_id is not null and reference_date is not null and price > 0")
+            .groupBy("product_id", F.to_date("reference_date").alias("day"))
+            .agg(F.count(F.lit(1)).alias(f"n_{side}"), F.min("price").alias(f"{side}_price")))
+    n_rows = (F.coalesce(f"n_{side}", F.lit(0)).alias(f"n_{side}") for side in sides)
+    return daily[0].join(daily[1], ["product_id", "day"], "full").select(
+        "product_id", "day", *n_rows, "wishlist_price", "documents_price",
+        (F.col("documents_price") / F.col("wishlist_price") - 1).alias("gap"))
+
+
 def price_chart_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots, mean and least price and availability per capture day and store."""
     per_product = chart_dataset(

@@ -1,5 +1,7 @@
 """Command line listing and lake table addressing."""
 
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -53,8 +55,12 @@ def test_refine_without_a_bronze_table_leaves_silver_as_it_was(spark, scratch):
     assert lake_table(spark, scratch, SILVER, "awl_bg").count() == 3
 
 
-def test_describe_a_table_by_root_layer_and_name(spark, sf001):
-    got = [tuple(r) for r in describe_lake_table(spark, sf001).collect()]
-    assert got[0] == (1, "_id", "string")
-    assert (3, "_airbyte_emitted_at", "timestamp") in got
-    assert (10, "price", "double") in got and len(got) == 18
+def test_describe_a_table_by_root_layer_and_name(spark, sf001, scratch, capsys):
+    write_snapshot(spark.read.parquet(f"{sf001}/wishlist_raw.parquet"), table_path(scratch, BRONZE, "wishlist_raw"))
+    for root in (scratch, os.path.relpath(scratch)):
+        got = [tuple(r) for r in describe_lake_table(spark, root).collect()]
+        assert got[0] == (1, "_id", "string")
+        assert (3, "_airbyte_emitted_at", "timestamp") in got
+        assert (10, "price", "double") in got and len(got) == 18
+    main(["describe", scratch, "--name", "wishlist_raw"])
+    assert "review_stars" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """Document landing, uploaded files, exports and extraction."""
 
+import os
 import datetime as dt
 import decimal
 
@@ -201,3 +202,9 @@ def test_numbers_are_read_strictly(spark):
     texts = {"4.5": 4.5, " 7 ": 7.0, ".5": 0.5, "1e2": 100.0, "Inf": None, "nan": None, "5f ": None, "10d": None, "": None, "4,5": None}
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert {r.t: r.v for r in df.select("t", parse_double("t").alias("v")).collect()} == texts
+
+
+def test_exports_have_files_for_all_readers(spark, scratch):
+    for n_files, expected in ((None, spark.sparkContext.defaultParallelism), (7, 7)):
+        export_result(spark.range(100).coalesce(1), f"{scratch}/{expected}", "json", n_files)
+        assert len([f for f in os.listdir(f"{scratch}/{expected}") if f.endswith(".json")]) == expected
