@@ -11,10 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakerefine.llm import exact, language, packing, pii, repeats, secrets, simhash, tokens, topk
+from lakerefine.llm import alignment, exact, language, packing, pii, repeats, secrets, simhash, tokens, topk, urls
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE, PIECES_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
+#: Sites to crawl or not; paths name the language of a page.
+URL_RULES = [
+    urls.Rule(True, "com"), urls.Rule(False, "example.com", "/en/"), urls.Rule(True, "www.example.com", "/en/"),
+    urls.Rule(False, "net", "/es/"), urls.Rule(False, "net", "/fr/")]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +106,14 @@ def most_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches, among all others, of every twentieth embedding."""
     vectors = _table(spark, data_dir, "embeddings").select("vec_id", topk.quantized("embedding").alias("weights"))
     return topk.top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep every page, by the rules for its address or else by its path's template."""
+    return urls.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def align_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE)
+    return alignment.align_tokens(_table(spark, data_dir, "documents"), tokenizer_path(), pieces)
