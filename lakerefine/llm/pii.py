@@ -41,6 +41,8 @@ MARKS = {"email": ["@"], "phone": ["+"], "address": ["@", "(at", "[at"]}
 #: Four numbers of at most 255, with any leading zeros.
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 CONTEXT_CHARS = 30
+#: Spans are collected in blocks of so many, and texts are cut at places within pages of so many characters.
+BLOCK, PAGE = 128, 2048
 CUES = {
     "cue_phone": r"(?i)phone|tel|call|mobile|fax",
     "cue_card": r"(?i)card|visa|credit|account|iban",
@@ -90,23 +92,46 @@ def _rule(kind: str) -> Callable[[Column], Column]:
     return valid
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used, also within functions of array items."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(items: Column, state: Column, out_type: str, step: Callable[[Column, Column], Column]) -> Column:
+    """One output per item: ``step`` takes the state and an item and returns both as ``state`` and ``out``. Outputs are
+    collected in blocks, as an array that grows by one is copied every time."""
+    none, no_blocks = (F.expr(f"cast(array() as {t})") for t in (f"array<{out_type}>", f"array<array<{out_type}>>"))
+
+    def add(done: Column, item: Column) -> Column:
+        return _bound(step(done["state"], item), lambda s: F.struct(
+            s["state"].alias("state"), F.concat(done["outs"], F.array(s["out"])).alias("outs")))
+
+    def scanned(items: Column) -> Column:
+        def block(done: Column, start: Column) -> Column:
+            inner = F.aggregate(F.slice(items, start, BLOCK), F.struct(done["state"].alias("state"), none.alias("outs")), add)
+            return _bound(inner, lambda b: F.struct(
+                b["state"].alias("state"), F.concat(done["outs"], F.array(b["outs"])).alias("outs")))
+
+        starts = F.sequence(F.lit(1), F.size(items), F.lit(BLOCK))
+        return F.flatten(F.aggregate(starts, F.struct(state.alias("state"), no_blocks.alias("outs")), block)["outs"])
+
+    return F.when(F.size(items) > 0, _bound(items, scanned)).otherwise(none)
+
+
 def _located(text: Column, pattern: str, found: Column) -> Column:
     """The matches ``found`` of ``pattern`` with their places (in code points) and the text before them."""
-    gaps = F.split(text, pattern, -1)
-    none = F.expr("named_struct('at', 0, 'spans', "
-                  "cast(array() as array<struct<start: int, stop: int, value: string, before: string>>))")
 
-    def add(done: Column, i: Column) -> Column:
-        gap, value = gaps[i], found[i]
-        start = done["at"] + F.length(gap)
-        stop = start + F.length(value)
-        span = F.struct(start.alias("start"), stop.alias("stop"), value.alias("value"),
-                        F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"))
-        return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def add(at: Column, item: Column) -> Column:
+        start = at + F.length(item["gap"])
+        stop = start + F.length(item["value"])
+        return F.struct(stop.alias("state"), F.struct(
+            start.alias("start"), stop.alias("stop"), item["value"].alias("value"),
+            F.right(item["gap"], F.lit(CONTEXT_CHARS)).alias("before")).alias("out"))
 
-    return F.when(
-        F.size(found) > 0, F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), none, add)["spans"]
-    ).otherwise(none["spans"])
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    items = F.when(F.size(found) > 0, F.arrays_zip(gaps.alias("gap"), found.alias("value"))).otherwise(F.expr(
+        "cast(array() as array<struct<gap: string, value: string>>)"))
+    return _running(items, F.lit(0), "struct<start: int, stop: int, value: string, before: string>", add)
 
 
 def _features(span: Column) -> dict[str, Column]:
@@ -163,16 +188,39 @@ def _spans(docs: DataFrame, text: str) -> DataFrame:
     accepted = F.concat(*(F.col(f"pii_{k}") for k in PATTERNS))
 
     def described(span: Column) -> Column:
-        known = F.exists(accepted, lambda s: (s["start"] < span["stop"]) & (span["start"] < s["stop"]))
         return F.struct(span["start"].alias("start"), span["stop"].alias("stop"),
-                        _described(span).alias("features"), known.alias("known"),
-                        (~known & _unsure(span)).alias("unsure"))
+                        _described(span).alias("features"), span["known"].alias("known"),
+                        (~span["known"] & _unsure(span)).alias("unsure"))
 
     proposed = F.concat(*(_located(whole, p, F.col(f"found_{k}")) for k, p in PROPOSALS.items()))
-    return ruled.withColumn("pii_proposed", F.transform(proposed, described)).drop(
+    return ruled.withColumn("pii_proposed", F.transform(_compared(proposed, accepted), described)).drop(
         *(f"found_{k}" for k in PATTERNS | PROPOSALS))
 
 
+def _compared(proposed: Column, accepted: Column) -> Column:
+    """``proposed`` by start, with whether each is ``known``: overlaps a span in ``accepted``. In the order of their starts,
+    that is one that begins before it and reaches into it, or the next one."""
+    mark = "struct<start: int, side: int, stop: int, value: string, before: string, known: boolean>"
+
+    def marked(side: int) -> Callable[[Column], Column]:
+        return lambda s: F.struct(s["start"].alias("start"), F.lit(side).alias("side"), s["stop"].alias("stop"),
+                                  s["value"].alias("value"), s["before"].alias("before"), F.lit(False).alias("known"))
+
+    def passed(other: Callable[[Column], Column], overlaps: Callable[[Column, Column], Column],
+               further: Callable[..., Column]) -> Callable[[Column, Column], Column]:
+        return lambda edge, s: F.struct(
+            F.when(s["side"] == 0, further(edge, other(s))).otherwise(edge).alias("state"),
+            F.struct(*(s[c].alias(c) for c in ("start", "side", "stop", "value", "before")),
+                     (s["known"] | overlaps(edge, s)).alias("known")).alias("out"))
+
+    both = F.array_sort(F.concat(F.transform(accepted, marked(0)), F.transform(proposed, marked(1))))
+    forwards = _running(both, F.lit(0), mark, passed(lambda s: s["stop"], lambda edge, s: edge > s["start"], F.greatest))
+    backwards = _running(F.reverse(forwards), F.lit(2**31 - 1), mark, passed(
+        lambda s: s["start"], lambda edge, s: edge < s["stop"], F.least))
+    return F.when(F.size(proposed) > 0, F.filter(F.reverse(backwards), lambda s: s["side"] == 1)).otherwise(
+        F.expr(f"cast(array() as array<{mark}>)"))
+
+
 def _described(span: Column) -> Column:
     return F.struct(*(value.cast("double").alias(name) for name, value in _features(span).items()))
 
@@ -266,17 +314,29 @@ def find_pii(docs: DataFrame, model: ProposalModel | None = None, text: str = "t
 def redact(docs: DataFrame, model: ProposalModel | None = None, text: str = "text") -> DataFrame:
     """``docs`` with every span of ``find_pii`` replaced by its kind in brackets; of overlapping spans the
     first is named and all are removed. Null texts stay null."""
-    found = find_pii(docs, model, text)
-    whole = F.col(text)
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def cut(done: Column, span: Column) -> Column:
-        kept = F.substr(whole, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        mark = F.when(span["start"] < done["at"], "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
-        return F.struct(F.greatest(span["stop"], done["at"]).alias("at"),
-                        F.concat(done["text"], kept, mark).alias("text"))
-
-    by_start = F.array_sort("pii", lambda a, b: a["start"] - b["start"])
-    clean = F.aggregate(by_start, begin, cut, lambda done: F.concat(
-        done["text"], F.substr(whole, done["at"] + 1, F.length(whole))))
-    return found.withColumn(text, F.when(F.size("pii") > 0, clean).otherwise(whole)).drop("pii")
+    # Under names that no input column has.
+    names = [f"column_{i}" for i in range(len(docs.columns))]
+    own = names[docs.columns.index(text)]
+    found = find_pii(docs.toDF(*names), model, own)
+    whole = F.col(own)
+
+    def cut(pages: Column) -> Callable[[Column, Column], Column]:
+        def kept_and_mark(at: Column, span: Column) -> Column:
+            # Only the pages with the part are searched, as finding a place takes time in proportion to it.
+            first, last = F.floor(at / PAGE).cast("int"), F.floor(span["start"] / PAGE).cast("int")
+            near = F.array_join(F.slice(pages, first + 1, F.greatest(last - first + 1, F.lit(0))), "")
+            kept = F.substr(near, at - first * PAGE + 1, F.greatest(span["start"] - at, F.lit(0)))
+            mark = F.when(span["start"] < at, "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
+            return F.struct(F.greatest(span["stop"], at).alias("state"), F.concat(kept, mark).alias("out"))
+
+        return kept_and_mark
+
+    def clean(spans: Column) -> Column:
+        pages = F.regexp_extract_all(whole, F.lit("(?s).{1,%d}" % PAGE), F.lit(0))
+        by_start = F.array_sort(F.transform(spans, lambda s: F.struct(
+            s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
+        last = F.array_max(F.transform(spans, lambda s: s["stop"]))
+        parts = _bound(pages, lambda p: F.array_join(_running(by_start, F.lit(0), "string", cut(p)), ""))
+        return F.when(F.size(spans) > 0, F.concat(parts, F.substr(whole, last + 1, F.length(whole)))).otherwise(whole)
+
+    return found.withColumn(own, _bound(F.col("pii"), clean)).drop("pii").toDF(*docs.columns)
