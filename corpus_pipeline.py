@@ -1,4 +1,4 @@
-"""A training corpus from raw documents: known languages only, without copies and near copies, with
+"""A training corpus from raw documents: only those with a main language, without copies and near copies, with
 personal data redacted, packed into token sequences.
 
 ``STAGES`` lists (name, function) pairs. A function takes ``(spark, docs, data_dir)`` and returns what the
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from lakerefine.llm import exact, language, packing, pii, queries, simhash
 from lakerefine.session import materialize
 
+MAIN_LANGUAGE = 0.5
+
 
 def _plain(docs: DataFrame) -> tuple[DataFrame, str, str]:
     """``docs`` with numbered column names, which clash with none of an operator's, and the new names of
@@ -24,8 +26,9 @@ def _plain(docs: DataFrame) -> tuple[DataFrame, str, str]:
 
 
 def _marked(docs: DataFrame) -> DataFrame:
-    """``docs`` with a digest of the whole row, as ids may repeat."""
-    return docs.withColumn("row", F.xxhash64(*docs.columns))
+    """``docs`` with a digest of the whole row, as ids may repeat: two hashes of 64 bits, since among billions of rows
+    some agree in one."""
+    return docs.withColumn("row", F.struct(F.xxhash64(*docs.columns).alias("one"), F.xxhash64(F.lit(1), *docs.columns).alias("two")))
 
 
 def _keep(docs: DataFrame, rows: DataFrame, names: list[str]) -> DataFrame:
@@ -34,14 +37,15 @@ def _keep(docs: DataFrame, rows: DataFrame, names: list[str]) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in any language; those without a letter go, and no others if no document has a label."""
+    """Documents that are mostly in one language: it must hold at least ``MAIN_LANGUAGE`` of the letters. Those without a
+    letter go, too, and no others if no document has a label to learn from."""
     plain, _, text = _plain(docs)
     labels = docs.select("text", "lang") if "lang" in docs.columns else docs.select("text", F.lit(None).alias("lang"))
     model = language.learn_languages(labels)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     labelled = language.predict_languages(plain, model, keys=plain.columns, text=text)
-    return labelled.where(F.col("lang_pred") != language.UNKNOWN).select(*plain.columns).toDF(*docs.columns)
+    return labelled.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MAIN_LANGUAGE)).select(*plain.columns).toDF(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,7 +60,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """One document of each group of near copies, that with the smallest id."""
     plain, key, text = _plain(docs)
     marked = _marked(plain)
-    ids = marked.select(F.coalesce(key, F.abs("row")).alias("id"), "row", text)
+    ids = marked.select(F.coalesce(key, F.abs("row.one")).alias("id"), "row", text)
     groups = simhash.near_duplicates(ids, keys=["id", "row"], text=text, shingle_words=4, max_bits=4)
     first = groups.groupBy("component_id").agg(F.min(F.struct("id", "row")).alias("first"))
     return _keep(marked, first.select("first.row"), docs.columns)
