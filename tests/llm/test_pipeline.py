@@ -13,6 +13,15 @@ def test_documents_without_language_labels_stay(spark):
         assert kept.columns == table.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
 
 
+def test_documents_without_a_main_language_go(spark):
+    parts = {"en": "the house and the garden with that thing ", "de": "das haus und der garten mit dem ding ", "ru": "дом и сад с этой вещью "}
+    # Made-up texts: one language each, then all three in equal shares, then mostly one.
+    texts = [*(p * 9 for p in parts.values()), "".join(p * 9 for p in parts.values()), parts["en"] * 20 + parts["ru"] * 9]
+    docs = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(zip(texts, [*parts, None, None], strict=True))],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [0, 1, 2, 4]
+
+
 def test_each_decision_takes_effect(spark):
     long = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300))
     # Made-up documents: letters missing, copies, a near copy, an invented address, repeated rows and ids.
