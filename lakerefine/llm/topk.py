@@ -8,7 +8,7 @@ rows, and stops when the bound falls below its k-th best score.
 
 Vectors that are null or hold a null or a non-finite number take no part, nor do rows without an id.
 Shorter vectors count as zero in the missing places. Rows with the same id are different documents. An
-empty table gives an empty result.
+empty table gives an empty result. Weights so large that scores could reach 2 ** 50 or so raise an error.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from lakerefine.llm.frames import store
 SHARD_ROWS = 2048
 BATCH_ROWS = 2048
 BLOCK_ROWS = 64
-ORDER_BITS = 20
+#: Up to here, sums of whole numbers are exact as doubles.
+EXACT = 1 << 53
 
 
 def quantized(embedding: str, scale: int = 64) -> Column:
@@ -76,6 +77,10 @@ def _search(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     starts = np.arange(0, len(docs), BLOCK_ROWS)
     if not len(queries) or not len(docs):
         starts = starts[:0]
+    # A score and a document's place in the shard go into one number.
+    bits = len(docs).bit_length()
+    if len(starts) and (np.abs(queries) @ np.abs(docs).max(axis=0)).max() >= min(EXACT, 1 << (62 - bits)):
+        raise ValueError("the vectors' weights are too large for exact scores; use a smaller scale")
     none = np.iinfo(np.int64).min
     best = np.full((len(queries), k), none)
     if len(starts):
@@ -85,21 +90,21 @@ def _search(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
         for turn in range(len(starts)):
             block = visits[:, turn]
             kth = best.min(axis=1)
-            open_ = (kth == none) | (bounds[np.arange(len(queries)), block] >= kth >> ORDER_BITS)
+            open_ = (kth == none) | (bounds[np.arange(len(queries)), block] >= kth >> bits)
             if not open_.any():
                 break
             for b in np.unique(block[open_]):
                 rows = np.flatnonzero(open_ & (block == b))
                 at = np.arange(starts[b], min(starts[b] + BLOCK_ROWS, len(docs)))
                 scores = (queries[rows] @ docs[at].T).astype(np.int64)
-                keys = (scores << ORDER_BITS) + (len(docs) - 1 - at)
+                keys = (scores << bits) + (len(docs) - 1 - at)
                 keys[own[rows][:, None] == places[at]] = none
                 both = np.concatenate([best[rows], keys], axis=1)
                 best[rows] = np.partition(both, both.shape[1] - k, axis=1)[:, -k:]
     query, slot = np.nonzero(best != none)
     found = best[query, slot]
-    at = len(docs) - 1 - (found & ((1 << ORDER_BITS) - 1))
+    at = len(docs) - 1 - (found & ((1 << bits) - 1))
     return pa.table({
         "query_id": asked.column("id").take(pa.array(query)), "query": pa.array(own[query], pa.int64()),
         "id": offered.column("id").take(pa.array(at, pa.int64())), "place": pa.array(places[at], pa.int64()),
-        "score": pa.array(found >> ORDER_BITS, pa.int64())})
+        "score": pa.array(found >> bits, pa.int64())})

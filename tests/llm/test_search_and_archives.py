@@ -28,6 +28,19 @@ def test_top_k_equals_brute_force(spark, monkeypatch, rows):
     assert topk.top_k(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_large_scores_are_exact_or_refused(spark):
+    rows = [(0, [100_000.0]), (1, [100_000.0]), (2, [99_999.0]), (3, [-100_000.0])]
+
+    def best(scale):
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        found = topk.top_k(table.select("vec_id", topk.quantized("embedding", scale).alias("weights")), F.col("vec_id") == 0, k=3)
+        return [(r.vec_id, r.score) for r in found.orderBy("rank").collect()]
+
+    assert best(64) == [(i, int(64 * rows[i][1][0]) * 6_400_000) for i in (1, 2, 3)]
+    with pytest.raises(Exception, match="too large for exact scores"):
+        best(10_000)
+
+
 def test_audit_finds_every_damaged_record(spark):
     records = spark.range(3000).select(
         F.format_string("a%d", F.col("id") % 3).alias("archive"), (F.floor(F.col("id") / 3) * 5000).cast("long").alias("offset"),
