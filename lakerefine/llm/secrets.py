@@ -33,6 +33,8 @@ CONTEXT = re.compile(
     r"""(?:(?:bearer|basic|digest|token)\s{1,3})?"""
     r"""(?=((?<=")[^\s"]{6,}(?=")|(?<=')[^\s']{6,}(?=')|[^\s"'<>,;]{6,}))""",
     re.I | re.A)
+#: A web address without a user name or parameters.
+ADDRESS = re.compile(r"[a-z][a-z0-9+.-]*://[^@?#&=]+", re.I | re.A)
 MIN_VALUE = 6
 MIN_GUESSES = 8.0
 KINDS = ("assign", "access", "hex", "password")
@@ -46,7 +48,7 @@ STEPS = {pair for row in ROWS for line in (row, row[::-1]) for pair in zip(line,
 
 def common_words(docs: DataFrame, text: str = "text", n: int = COMMON_WORDS) -> dict[str, int]:
     """The ``n`` most frequent words of all texts with their ranks from 1."""
-    words = docs.select(F.explode(F.split(F.lower(text), "[^a-z]+")).alias("word"))
+    words = docs.select(F.explode(F.split(F.lower(text), r"\P{L}+")).alias("word"))
     top = (words.where(F.length("word").between(3, MAX_WORD)).groupBy("word").count()
            .orderBy(F.desc("count"), "word").limit(n).collect())
     return {row["word"]: rank for rank, row in enumerate(top, 1)}
@@ -73,8 +75,9 @@ def guesses(value: str, ranks: Mapping[str, int]) -> float:
             same = i
         if i and (low[i - 1], low[i]) not in STEPS:
             walk = i
-        for start, cost in ((same, 1.0), (walk, 1.5)):
-            if i - start >= 2:
+        for first, cost in ((same, 1.0), (walk, 1.5)):
+            # A word may hold the beginning of a repeat or walk; from further on, a part of it is never cheaper.
+            for start in range(first, min(first + MAX_WORD + 1, i - 1)):
                 reach(start, i + 1, cost + math.log10(i + 1 - start))
     return best[-1]
 
@@ -91,7 +94,7 @@ def secret_spans(text: str, ranks: Mapping[str, int]) -> Iterator[tuple[int, int
     while m := CONTEXT.search(text, at):
         start, at = m.span(1)
         if not any(a <= start and at <= b for a, _, b in known):
-            if guesses(m[1], ranks) >= MIN_GUESSES:
+            if not ADDRESS.fullmatch(m[1]) and guesses(m[1], ranks) >= MIN_GUESSES:
                 known.append((start, 3, at))
             else:
                 at = start
