@@ -21,6 +21,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -52,18 +53,17 @@ class TokenPair:
         self.b = SentencePieceProcessor(model_file=b_path)
         size = self.b.get_piece_size()
         pieces = [self.b.id_to_piece(i) for i in range(size)]
-        self.a_bytes = self.fast.model.bytes
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in own]) for own in (self.a_bytes, self.b_bytes))
-        self.names = [str(i) for i in range(max(len(self.a_bytes), size))]
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in own]) for own in (self.fast.model.bytes, self.b_bytes))
+        self.names = [f"{i}{mark}" for mark in ",|;" for i in range(max(len(self.a_sizes), size))]
 
     def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """The ids of each text in both vocabularies; none where one of them changes it."""
         for text, b in zip(texts, self.b.encode(texts, num_threads=1), strict=True):
             whole = " " + text
             a = self.exact.encode(whole, add_special_tokens=False).ids if SETTLED.search(whole) else self.fast.fast.encode_ordinary(whole)
-            own = whole.encode()
-            same = text and b"".join(map(self.a_bytes.__getitem__, a)) == own == b"".join(map(self.b_bytes.__getitem__, b))
+            # A byte-level vocabulary gives every text back.
+            same = text and b"".join(map(self.b_bytes.__getitem__, b)) == whole.encode()
             yield (a, b) if same else ([], [])
 
 
@@ -73,15 +73,17 @@ def token_pair(a_path: str, b_path: str) -> TokenPair:
     return TokenPair(a_path, b_path)
 
 
-def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the values that two rising arrays share, in each of them."""
+def common_ends(a: np.ndarray, b: np.ndarray, a_marks: Sequence[int] = (), b_marks: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the values that two rising arrays share, in each of them. ``a_marks`` and ``b_marks`` are places known
+    to be about the same in both, such as the ends of texts; between them, places are expected in proportion."""
     if len(a) > len(b):
-        return common_ends(b, a)[::-1]
+        return common_ends(b, a, b_marks, a_marks)[::-1]
     if not len(a):
         return np.arange(0), np.arange(0)
     last = len(b) - 1
-    # All searches at once: each starts in proportion and gallops towards its value until it is passed.
-    lo = np.arange(len(a)) * last // max(len(a) - 1, 1)
+    # All searches at once: each starts where its value is expected and gallops towards it until it is passed.
+    expected = np.interp(np.arange(len(a)), np.r_[0, a_marks, len(a)], np.r_[0, b_marks, last])
+    lo = np.clip(expected.astype(np.int64), 0, last)
     hi = lo.copy()
     for side, step_to in ((lo, -1), (hi, 1)):
         step, open_ = 1, np.flatnonzero(step_to * (b[side] - a) < 0)
@@ -163,29 +165,22 @@ def _block(model: TokenPair, texts: list[str], rows: pa.Array, block: int) -> Ba
     a, b = (np.fromiter(chain.from_iterable(t[side] for t in tokens), np.int64) for side in (0, 1))
     a_stop, b_stop = (np.cumsum([len(t[side]) for t in tokens]) for side in (0, 1))
     # Ends count on from text to text, so that all texts are searched at once.
-    at_a, at_b = common_ends(np.cumsum(model.a_sizes[a]), np.cumsum(model.b_sizes[b]))
+    at_a, at_b = common_ends(np.cumsum(model.a_sizes[a]), np.cumsum(model.b_sizes[b]), a_stop, b_stop)
     last = np.searchsorted(at_a + 1, a_stop, side="right")
-    first = np.r_[0, last[:-1]]
     pair, times, group = links(a, b, at_a + 1, at_b + 1)
     document = np.searchsorted(last, group, side="right")
-    different, place = np.unique(pair, return_inverse=True)
+    place, different = pd.factorize(pair)
     held, own = np.unique(document << 32 | place, return_inverse=True)
     times = np.bincount(own, times, len(held)).astype(np.int64)
     document, place = held >> 32, held & 0xFFFFFFFF
     cuts = np.searchsorted(document, np.arange(len(texts) + 1))
-    a_names, b_names = ([list(map(model.names.__getitem__, t[side])) for t in tokens] for side in (0, 1))
-    digests, packed = [], []
-    for i in range(len(texts)):
-        stops_a = (at_a[first[i]:last[i]] + 1 - (a_stop[i] - len(a_names[i]))).tolist()
-        stops_b = (at_b[first[i]:last[i]] + 1 - (b_stop[i] - len(b_names[i]))).tolist()
-        digests.append(_digest(a_names[i], b_names[i], stops_a, stops_b))
-        own = slice(cuts[i], cuts[i + 1])
-        # Small numbers, which compress well.
-        packed.append(np.r_[np.diff(place[own], prepend=0), times[own]].tobytes())
+    digests = _digests(model, a, b, at_a + 1, at_b + 1, (a_stop + b_stop).tolist())
+    # Small numbers, which compress well.
+    packed = [np.r_[np.diff(place[i:j], prepend=0), times[i:j]].tobytes() for i, j in zip(cuts, cuts[1:], strict=False)]
     n_links = np.bincount(document, times, len(texts)).astype(np.int64)
     n, none = len(texts), pa.nulls
     yield pa.RecordBatch.from_arrays([
-        rows, *(pa.array(np.asarray(c, np.int64)) for c in (np.diff(a_stop, prepend=0), np.diff(b_stop, prepend=0), last - first, n_links)),
+        rows, *(pa.array(np.asarray(c, np.int64)) for c in (np.diff(a_stop, prepend=0), np.diff(b_stop, prepend=0), np.diff(last, prepend=0), n_links)),
         pa.array(digests, pa.string()), pa.array(packed, pa.binary()), pa.array(np.full(n, block)),
         none(n, pa.list_(pa.int64())), none(n, pa.list_(pa.int32()))], names=NAMES)
     yield pa.RecordBatch.from_arrays([
@@ -193,15 +188,18 @@ def _block(model: TokenPair, texts: list[str], rows: pa.Array, block: int) -> Ba
         pa.array([different], pa.list_(pa.int64())), pa.array([np.bincount(place, minlength=len(different))], pa.list_(pa.int32()))], names=NAMES)
 
 
-def _digest(a: list[str], b: list[str], a_stops: list[int], b_stops: list[int]) -> str:
-    """A digest of groups such as ``1,2|3;4|5,6``; empty without tokens."""
-    if not a:
-        return ""
-    groups, i, j = [], 0, 0
-    for p, q in zip(a_stops, b_stops, strict=True):
-        groups.append(",".join(a[i:p]) + "|" + ",".join(b[j:q]))
-        i, j = p, q
-    return hashlib.sha256(";".join(groups).encode()).hexdigest()
+def _digests(model: TokenPair, a: np.ndarray, b: np.ndarray, a_stops: np.ndarray, b_stops: np.ndarray, cuts: np.ndarray) -> list[str]:
+    """Digests of groups such as ``1,2|3;4|5,6`` between every two ``cuts``; empty without tokens."""
+    # All ids in the order in which they are written, each with the mark that follows it.
+    after_a, after_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    after_a[a_stops - 1], after_b[b_stops - 1] = 1, 2
+    written = np.empty(len(a) + len(b), np.int64)
+    size = len(model.names) // 3
+    written[np.arange(len(a)) + np.repeat(np.r_[0, b_stops[:-1]], np.diff(a_stops, prepend=0))] = a + size * after_a
+    written[np.arange(len(b)) + np.repeat(a_stops, np.diff(b_stops, prepend=0))] = b + size * after_b
+    parts = list(map(model.names.__getitem__, written.tolist()))
+    texts = ("".join(parts[i:j])[:-1] for i, j in zip([0, *cuts], cuts, strict=False))
+    return [text and hashlib.sha256(text.encode()).hexdigest() for text in texts]
 
 
 def _scored(own: pa.Table, totals: pa.Table) -> pa.Table:
