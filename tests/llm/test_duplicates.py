@@ -32,13 +32,19 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, kept string, body string").repartition(5)
 
 
-def test_exact_duplicates(docs):
+@pytest.mark.parametrize("small_parts", [True, False])
+def test_exact_duplicates(spark, docs, small_parts):
     groups = defaultdict(list)
     for i, t in enumerate(TEXTS):
         groups[re.sub(r"[\x20\x09-\x0D]", "", t or "")].append((-len(t or ""), i))
     expected = {i: (min(g)[1], len(g), i == min(g)[1], hashlib.sha256(k.encode()).hexdigest())
                 for k, g in groups.items() for _, i in g}
-    got = exact_duplicates(docs).collect()
+    # Without merging of small partitions, splitters fall inside the larger groups.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", str(not small_parts).lower())
+    try:
+        got = exact_duplicates(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in got} == expected
 
 
