@@ -4,8 +4,8 @@ Each task packs the documents of its partition as they come. Whole windows of a
 sequences of their own; what remains goes by the sum-of-squares rule: of all fill levels that have
 room, take the one after which the squared counts of open windows, summed over the levels, are least.
 That keeps windows of many different levels open, so that a fitting gap is nearly always at hand. At
-the end the windows still open are filled up from one another, documents being cut where a window
-ends, and the last one is cut at powers of two. So no sequence needs padding, except where a consumer
+the end the fullest windows still open are filled up with the pieces of the emptiest, documents being cut
+where a window ends, and the last one is cut at powers of two. So no sequence needs padding, except where a consumer
 wants all of the same size.
 
 Null texts count as empty: they are packed as their end marker. Keys may repeat or be null. An empty
@@ -14,6 +14,7 @@ table gives an empty result.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -63,23 +64,36 @@ class SumOfSquares:
         return None
 
     def rest(self) -> Iterator[list[Piece]]:
-        """The open windows' pieces, cut anew so that all windows are full and the last ones are
-        powers of two."""
-        pieces = [p for level in sorted(self.open, reverse=True) for w in self.open[level] for p in w]
-        left = sum(len(p[2]) for p in pieces)
-        window: list[Piece] = []
-        room = self._next_size(left)
-        for keys, start, ids, total in pieces:
-            while len(ids):
-                part, ids = ids[:room], ids[room:]
-                window.append((keys, start, part, total))
-                start, left, room = start + len(part), left - len(part), room - len(part)
-                if not room:
-                    yield window
-                    window, room = [], self._next_size(left)
-
-    def _next_size(self, left: int) -> int:
-        return self.size if left >= self.size else 1 << max(0, left.bit_length() - 1)
+        """The open windows, the fullest filled up with the pieces of the emptiest. What then remains is
+        less than a window and goes into windows whose sizes are powers of two."""
+        windows = deque(w for level in sorted(self.open, reverse=True) for w in self.open[level])
+        spare: list[Piece] = []
+        while windows:
+            window = windows.popleft()
+            room = self.size - sum(len(p[2]) for p in window)
+            while room and (spare or windows):
+                spare = spare or windows.pop()
+                room -= self._move(spare, window, room)
+            if room:
+                spare = window
+            else:
+                yield window
+        left = sum(len(p[2]) for p in spare)
+        while left:
+            window, room = [], 1 << (left.bit_length() - 1)
+            left -= room
+            while room:
+                room -= self._move(spare, window, room)
+            yield window
+
+    @staticmethod
+    def _move(spare: list[Piece], window: list[Piece], room: int) -> int:
+        """Move the last spare piece, or as much of it as there is room for; returns the ids moved."""
+        keys, start, ids, total = spare.pop()
+        window.append((keys, start, ids[:room], total))
+        if len(ids) > room:
+            spare.append((keys, start + room, ids[room:], total))
+        return min(len(ids), room)
 
 
 def pack(docs: DataFrame, path: str, end_id: int, size: int = 2048, keys: Sequence[str] = ("doc_id",),
