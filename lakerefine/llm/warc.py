@@ -23,12 +23,15 @@ RANGE_BYTES = 1 << 16
 FANOUT = 16
 
 
-def warc_record(url: Column, record_id: Column, content: Column) -> Column:
-    """A response record for a page, as bytes."""
+def warc_record(url: Column, record_id: Column, content: Column, fetched_at: Column) -> Column:
+    """A page without its HTTP headers as a resource record, in bytes. ``fetched_at`` is its time in UTC; an
+    unknown one becomes the start of 1970, as every record must have a date."""
     body = F.coalesce(content, F.lit(""))
+    time = F.coalesce(fetched_at.cast("timestamp_ntz"), F.lit("1970-01-01").cast("timestamp_ntz"))
     head = F.concat(
-        F.lit("WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:"), record_id,
-        F.lit(">\r\nWARC-Target-URI: "), F.coalesce(url, F.lit("")),
+        F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), record_id,
+        F.lit(">\r\nWARC-Date: "), F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.lit("\r\nWARC-Target-URI: "), F.coalesce(url, F.lit("")),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
     return F.concat(head, body, F.lit("\r\n\r\n")).cast("binary")
 

@@ -41,10 +41,21 @@ def test_large_scores_are_exact_or_refused(spark):
         best(10_000)
 
 
+def test_record_of_a_page(spark):
+    fetched = F.lit("2021-12-01 08:09:10").cast("timestamp_ntz")
+    record = warc.warc_record(F.lit("http://x.example/é"), F.lit("7"), F.lit("<p>é"), fetched)
+    head, body = bytes(spark.range(1).select(record).first()[0]).split(b"\r\n\r\n", 1)
+    version, *fields = head.decode().split("\r\n")
+    assert (version, body) == ("WARC/1.1", "<p>é\r\n\r\n".encode())
+    assert dict(f.split(": ", 1) for f in fields) == {
+        "WARC-Type": "resource", "WARC-Record-ID": "<urn:page:7>", "WARC-Date": "2021-12-01T08:09:10Z",
+        "WARC-Target-URI": "http://x.example/é", "Content-Type": "text/html", "Content-Length": "5"}
+
+
 def test_audit_finds_every_damaged_record(spark):
     records = spark.range(3000).select(
         F.format_string("a%d", F.col("id") % 3).alias("archive"), (F.floor(F.col("id") / 3) * 5000).cast("long").alias("offset"),
-        warc.warc_record(F.lit("http://x.example/"), F.col("id").cast("string"), F.repeat(F.lit("z"), 20)).alias("record"))
+        warc.warc_record(F.lit("http://x.example/"), F.col("id").cast("string"), F.repeat(F.lit("z"), 20), F.lit(None)).alias("record"))
     # A replica with damage made up for the test.
     lost, changed = (F.col("archive") == "a1") & (F.col("offset") == 15_000), F.col("offset") == 4_000_000
     replica = records.where(~lost).withColumn("record", F.when(changed, F.lit(b"?")).otherwise(F.col("record")))
