@@ -64,23 +64,25 @@ def approx_distinct_products_per_day(spark: SparkSession, data_dir: str, rsd: fl
     )
 
 
-def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str,
-                                       accuracy: int = 10000) -> DataFrame:
-    """Approximate price quartiles per catalogue category (NULL for unknown products).
+def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price quartiles per catalogue category (NULL for unknown products).
 
-    ``percentile_approx`` merges fixed-size sketches, so a hot category costs no more
-    memory than a small one; rank error is at most ``n / accuracy``.
+    Snapshots are counted per product and price before they meet the catalogue, and then per category and
+    price, so a window holds a category's distinct prices and not its snapshots. Each quartile is the lowest
+    price that at least that share of the snapshots does not exceed.
     """
-    s = silver(spark, data_dir).where(F.col("price").isNotNull()).select("product_id", "price")
+    points = silver(spark, data_dir).where(F.col("price").isNotNull()).groupBy("product_id", "price").agg(
+        F.count(F.lit(1)).alias("n"))
     cat = catalog(spark, data_dir).select("product_id", "category")
-    q = F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy)
-    return (
-        s.join(cat, "product_id", "left")
-        .groupBy("category")
-        .agg(F.count(F.lit(1)).alias("n_priced"), q.alias("q"))
-        .select("category", "n_priced", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-                F.col("q")[2].alias("p75"))
-    )
+    prices = points.join(cat, "product_id", "left").groupBy("category", "price").agg(F.sum("n").alias("n"))
+    category = Window.partitionBy("category")
+    ranked = prices.select(
+        "category", "price", F.sum("n").over(category).alias("n_priced"),
+        F.sum("n").over(category.orderBy("price")).alias("up_to"))
+    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    return ranked.groupBy("category").agg(
+        F.first("n_priced").alias("n_priced"),
+        *(F.min(F.when(F.col("up_to") >= F.col("n_priced") * q, F.col("price"))).alias(name) for name, q in quartiles.items()))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -102,13 +104,21 @@ def approx_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def product_price_stats(spark: SparkSession, data_dir: str, min_snapshots: int = 5) -> DataFrame:
-    """Price statistics for every product crawled at least ``min_snapshots`` times."""
-    s = silver(spark, data_dir).where(F.col("product_id").isNotNull())
+    """Price statistics for every product crawled at least ``min_snapshots`` times.
+
+    Repeated crawls of a product in one list at one price are counted first, so the distinct counts copy
+    those few rows and not every snapshot.
+    """
+    points = (
+        silver(spark, data_dir).where(F.col("product_id").isNotNull())
+        .groupBy("product_id", "list_id", "price").agg(F.count(F.lit(1)).alias("n"))
+    )
+    n_priced = F.sum(F.when(F.col("price").isNotNull(), F.col("n")))
     return (
-        s.groupBy("product_id").agg(
-            F.count(F.lit(1)).alias("n_snapshots"),
+        points.groupBy("product_id").agg(
+            F.sum("n").alias("n_snapshots"),
             F.count_distinct("list_id").alias("n_lists"),
-            F.avg("price").alias("avg_price"),
+            (F.sum(F.col("price") * F.col("n")) / n_priced).alias("avg_price"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
             F.count_distinct("price").alias("n_distinct_prices"),
