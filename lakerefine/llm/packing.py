@@ -4,8 +4,8 @@ Each task packs the documents of its partition as they come. Whole windows of a
 sequences of their own; what remains goes by the sum-of-squares rule: of all fill levels that have
 room, take the one after which the squared counts of open windows, summed over the levels, are least.
 That keeps windows of many different levels open, so that a fitting gap is nearly always at hand. At
-the end the fullest windows still open are filled up with the pieces of the emptiest, documents being cut
-where a window ends, and the last one is cut at powers of two. So no sequence needs padding, except where a consumer
+the end the fullest windows still open are filled up with the pieces of the others, a document being cut
+where none fits, and the last one is cut at powers of two. So no sequence needs padding, except where a consumer
 wants all of the same size.
 
 Null texts count as empty: they are packed as their end marker. Keys may repeat or be null. An empty
@@ -14,7 +14,7 @@ table gives an empty result.
 
 from __future__ import annotations
 
-from collections import deque
+from bisect import bisect_right, insort
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -64,36 +64,35 @@ class SumOfSquares:
         return None
 
     def rest(self) -> Iterator[list[Piece]]:
-        """The open windows, the fullest filled up with the pieces of the emptiest. What then remains is
-        less than a window and goes into windows whose sizes are powers of two."""
-        windows = deque(w for level in sorted(self.open, reverse=True) for w in self.open[level])
-        spare: list[Piece] = []
-        while windows:
-            window = windows.popleft()
-            room = self.size - sum(len(p[2]) for p in window)
-            while room and (spare or windows):
-                spare = spare or windows.pop()
-                room -= self._move(spare, window, room)
-            if room:
-                spare = window
-            else:
-                yield window
-        left = sum(len(p[2]) for p in spare)
+        """The fullest open windows, filled up with the pieces of the others. What then remains is less than
+        a window and goes into windows whose sizes are powers of two."""
+        windows = [w for level in sorted(self.open, reverse=True) for w in self.open[level]]
+        used = [sum(len(p[2]) for p in w) for w in windows]
+        full, left = divmod(sum(used), self.size)
+        spare = sorted((p for w in windows[full:] for p in w), key=_length)
+        for window, ids in zip(windows[:full], used, strict=False):
+            yield _fill(window, self.size - ids, spare)
         while left:
-            window, room = [], 1 << (left.bit_length() - 1)
+            room = 1 << (left.bit_length() - 1)
+            yield _fill([], room, spare)
             left -= room
-            while room:
-                room -= self._move(spare, window, room)
-            yield window
-
-    @staticmethod
-    def _move(spare: list[Piece], window: list[Piece], room: int) -> int:
-        """Move the last spare piece, or as much of it as there is room for; returns the ids moved."""
-        keys, start, ids, total = spare.pop()
+
+
+def _length(piece: Piece) -> int:
+    return len(piece[2])
+
+
+def _fill(window: list[Piece], room: int, spare: list[Piece]) -> list[Piece]:
+    """Put into the window the longest of the ``spare`` pieces that fit, which are sorted by length; where none
+    does, the longest of all is cut."""
+    while room:
+        fits = bisect_right(spare, room, key=_length)
+        keys, start, ids, total = spare.pop(fits - 1)
         window.append((keys, start, ids[:room], total))
         if len(ids) > room:
-            spare.append((keys, start + room, ids[room:], total))
-        return min(len(ids), room)
+            insort(spare, (keys, start + room, ids[room:], total), key=_length)
+        room -= min(len(ids), room)
+    return window
 
 
 def pack(docs: DataFrame, path: str, end_id: int, size: int = 2048, keys: Sequence[str] = ("doc_id",),
